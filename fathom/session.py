@@ -23,6 +23,7 @@ SESSION_DEFAULTS = {
     # Pages can be large; keep Arrow batches to the Python workers small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -37,3 +37,13 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
 
 def queries(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "search_queries")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int = 1):
+    """A streaming scan of table `name` under `root`, `files_per_batch` files per
+    micro-batch. A table stored as a single file is watched through its folder."""
+    path = table_path(root, name)
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
