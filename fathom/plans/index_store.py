@@ -3,9 +3,11 @@
 Layout of an index folder:
 
     docs/      doc_id, canonical_url, title, description, last_scraped, content_cleaned
-               (sorted by doc_id, so hit lookups can skip row groups)
-    postings/  term, doc_id, tf, doc_len (range-partitioned and sorted by term, so a
-               batch of query terms reads only the row groups that hold them)
+               (each file sorted by doc_id, so hit lookups can skip row groups)
+    postings/  term, doc_id, tf, doc_len (each file sorted by term, so a batch of
+               query terms reads only the row groups that hold them; files are
+               balanced by (term, doc_id), so a very frequent term is spread over
+               all files instead of filling one)
     terms/     term, df
     corpus/    n_docs, avg_len (one row)
     _published written last; readers ignore a folder without it
@@ -39,19 +41,18 @@ class SearchIndex:
     avg_len: float
 
 
-def _parts(spark: SparkSession, rows_hint: int | None = None) -> int:
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _write_postings(postings: DataFrame, path: str) -> None:
+    """Postings leave their aggregation hash-partitioned by (term, doc_id); sorting
+    within those partitions adds no shuffle and gives term-ordered files."""
+    postings.sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(path)
 
 
 def write_index_tables(spark: SparkSession, docs_cleaned: DataFrame, path: str) -> None:
     """Write docs, postings, terms and corpus of the cleaned documents, then the marker."""
-    n = _parts(spark)
-    (docs_cleaned.select(*DOC_FIELDS).repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
+    (docs_cleaned.select(*DOC_FIELDS).sortWithinPartitions("doc_id")
      .write.mode("overwrite").parquet(os.path.join(path, "docs")))
     stored = spark.read.parquet(os.path.join(path, "docs"))
-    postings = ix.build_postings(stored)
-    (postings.repartitionByRange(n, "term").sortWithinPartitions("term", "doc_id")
-     .write.mode("overwrite").parquet(os.path.join(path, "postings")))
+    _write_postings(ix.build_postings(stored), os.path.join(path, "postings"))
     p = spark.read.parquet(os.path.join(path, "postings"))
     ix.term_stats(p).write.mode("overwrite").parquet(os.path.join(path, "terms"))
     ix.corpus_stats(p).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "corpus"))
@@ -94,18 +95,16 @@ def refresh_index(spark: SparkSession, old: SearchIndex, changed_docs: DataFrame
     (doc_id) are removed. Untouched documents keep their stored postings; the
     postings of changed and deleted ones are dropped with an anti-join on doc_id,
     and term and corpus statistics are recomputed from the merged postings."""
-    n = _parts(spark)
     gone = changed_docs.select("doc_id").unionByName(deleted_ids.select("doc_id")).distinct()
     fresh = ix.clean_content(changed_docs).select(*DOC_FIELDS)
     kept_docs = old.docs.join(gone, "doc_id", "left_anti")
-    (kept_docs.unionByName(fresh).repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id")
+    (kept_docs.unionByName(fresh).sortWithinPartitions("doc_id")
      .write.mode("overwrite").parquet(os.path.join(path, "docs")))
     fresh_stored = (spark.read.parquet(os.path.join(path, "docs"))
                     .join(changed_docs.select("doc_id").distinct(), "doc_id", "left_semi"))
     kept_postings = old.postings.join(gone, "doc_id", "left_anti")
     merged = kept_postings.unionByName(ix.build_postings(fresh_stored))
-    (merged.repartitionByRange(n, "term").sortWithinPartitions("term", "doc_id")
-     .write.mode("overwrite").parquet(os.path.join(path, "postings")))
+    _write_postings(merged, os.path.join(path, "postings"))
     p = spark.read.parquet(os.path.join(path, "postings"))
     ix.term_stats(p).write.mode("overwrite").parquet(os.path.join(path, "terms"))
     ix.corpus_stats(p).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "corpus"))
