@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR."""
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 
@@ -12,6 +13,10 @@ from fathom.session import local_session
 
 UTC = dt.timezone.utc
 
+# Python-side datetimes in the tests are naive UTC: pin the process time zone.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,4 +37,5 @@ def scratch():
 
 
 def ts(*args):
-    return dt.datetime(*args, tzinfo=UTC)
+    """A naive UTC datetime (how PySpark returns timestamps in a UTC process)."""
+    return dt.datetime(*args)
