@@ -123,3 +123,122 @@ def attach_responses(captures: DataFrame, targets: DataFrame, now=DEFAULT_NOW) -
                     F.coalesce(F.col("capture.fetched_at"), F.lit(now)).alias("fetched_at"),
                     F.coalesce(F.col("capture.head_status"), F.lit(599)).alias("head_status"),
                     F.col("capture.get_status").alias("get_status"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of the same results over the raw tables, used to test the
+# jobs above. `now` is the default 2026-05-15T00:00:00Z.
+
+VALIDATE_CAPTURES_SQL = r"""
+SELECT response_id, reason IS NULL AS valid, reason FROM (
+  SELECT response_id, CASE
+    WHEN url IS NULL OR regexp_replace(url, '^\s+|\s+$', '', 'g') = '' THEN 'missing_url'
+    WHEN NOT regexp_full_match(url, '(?s)[Hh][Tt][Tt][Pp][Ss]?://[^/?#\s]+([/?#].*)?') THEN 'bad_url'
+    WHEN fetched_at IS NULL THEN 'missing_time'
+    WHEN (head_status IS NOT NULL AND (head_status < 100 OR head_status > 599))
+      OR (get_status IS NOT NULL AND (get_status < 100 OR get_status > 599)) THEN 'bad_status'
+    WHEN get_status IS NOT NULL AND head_status IS NULL THEN 'get_without_head'
+    WHEN body IS NOT NULL AND get_status IS NULL THEN 'body_without_get'
+  END AS reason
+  FROM http_responses
+)
+"""
+
+DEDUPE_CAPTURES_SQL = """
+SELECT DISTINCT ON (response_id) response_id, url, fetched_at, head_status, head_headers, get_status,
+  get_headers, body
+FROM http_responses
+"""
+
+NORM_URL_PARTS_SQL = r"""
+SELECT response_id, url, fetched_at, head_status, head_headers, get_status, get_headers, body,
+  regexp_full_match(url, '(?s)([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)([^?#]*)(\?[^#]*)?(#.*)?') AS ok,
+  lower(regexp_extract(url, '(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://', 1)) AS scheme,
+  regexp_extract(url, '(?s)^[A-Za-z][A-Za-z0-9+.\-]*://([^/?#]*)', 1) AS authority,
+  regexp_extract(url, '(?s)^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*([^?#]*)', 1) AS raw_path,
+  regexp_extract(url, '(?s)^[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*[^?#]*(\?[^#]*)?', 1) AS raw_query
+FROM (""" + DEDUPE_CAPTURES_SQL + """)
+"""
+
+NORMALIZED_CAPTURES_SQL = r"""
+WITH p AS (""" + NORM_URL_PARTS_SQL + r"""),
+h AS (
+  SELECT *,
+    regexp_matches(authority, ':[0-9]*$') AS has_port,
+    regexp_extract(authority, ':([0-9]*)$', 1) AS port,
+    lower(regexp_replace(authority, ':[0-9]*$', '')) AS hostname,
+    CASE scheme WHEN 'http' THEN '80' WHEN 'https' THEN '443' WHEN 'ws' THEN '80' WHEN 'wss' THEN '443'
+                WHEN 'ftp' THEN '21' ELSE '' END AS default_port
+  FROM p
+), n AS (
+  SELECT *,
+    CASE WHEN has_port AND port <> '' AND port <> default_port THEN hostname || ':' || port ELSE hostname END AS host,
+    CASE WHEN raw_path = '' THEN '/' ELSE raw_path END AS path,
+    CASE WHEN raw_query <> '' THEN substr(raw_query, 2) END AS query
+  FROM h
+)
+SELECT response_id, url, fetched_at, head_status, head_headers, get_status, get_headers, body,
+  CASE WHEN ok THEN scheme || '://' || host || path || coalesce('?' || query, '') END AS norm_url,
+  CASE WHEN ok THEN host END AS host, CASE WHEN ok THEN path END AS path,
+  CASE WHEN ok THEN query END AS query
+FROM n
+"""
+
+NORMALIZE_CAPTURE_URLS_SQL = f"""
+SELECT response_id, norm_url, host, path, query FROM ({NORMALIZED_CAPTURES_SQL})
+"""
+
+_URLS_SQL = """
+SELECT f.url_id, 'https://' || s.host || f.path AS url, f.etag, f.last_modified, f.last_check_time
+FROM scraped_urls f JOIN ({sites}) s ON f.site_id = s.site_id
+"""
+
+LATE_CAPTURES_SQL = """
+SELECT c.response_id, u.url_id, c.fetched_at, u.last_check_time,
+  CAST(floor((epoch_us(u.last_check_time) - epoch_us(c.fetched_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM ({captures}) c JOIN ({urls}) u ON c.norm_url = u.url
+WHERE u.last_check_time IS NOT NULL AND c.fetched_at < u.last_check_time
+"""
+
+LATEST_CAPTURE_PER_URL_SQL = """
+WITH valid AS (
+  SELECT response_id FROM ({validate}) WHERE valid
+), pairs AS (
+  SELECT u.url_id, c.response_id, c.fetched_at, c.head_status
+  FROM ({captures}) c JOIN ({urls}) u ON c.norm_url = u.url
+  WHERE c.response_id IN (SELECT response_id FROM valid)
+    AND (u.last_check_time IS NULL OR c.fetched_at > u.last_check_time)
+)
+SELECT url_id, m.response_id, m.fetched_at, m.head_status, n_captures FROM (
+  SELECT url_id, arg_max(struct_pack(response_id, fetched_at, head_status), (fetched_at, response_id)) AS m,
+    count(*) AS n_captures
+  FROM pairs GROUP BY url_id
+)
+"""
+
+ATTACH_RESPONSES_SQL = """
+WITH c AS (
+  SELECT norm_url, m.response_id, m.fetched_at, m.head_status, m.get_status FROM (
+    SELECT norm_url, arg_min(struct_pack(response_id, fetched_at, head_status, get_status),
+                             (fetched_at, response_id)) AS m
+    FROM ({captures}) WHERE fetched_at >= TIMESTAMPTZ '2026-05-15 00:00:00+00'
+    GROUP BY norm_url
+  )
+)
+SELECT t.url_id, t.url, c.response_id, coalesce(c.fetched_at, TIMESTAMPTZ '2026-05-15 00:00:00+00') AS fetched_at,
+  coalesce(c.head_status, 599) AS head_status, c.get_status
+FROM ({targets}) t LEFT JOIN c ON c.norm_url = t.url
+"""
+
+
+def _reference_sql():
+    from fathom.operators.frontier import LOADED_SITES_SQL, RESOLVE_TARGETS_SQL
+    urls = _URLS_SQL.format(sites=LOADED_SITES_SQL)
+    late = LATE_CAPTURES_SQL.format(captures=NORMALIZED_CAPTURES_SQL, urls=urls)
+    latest = LATEST_CAPTURE_PER_URL_SQL.format(validate=VALIDATE_CAPTURES_SQL, captures=NORMALIZED_CAPTURES_SQL,
+                                               urls=urls)
+    attach = ATTACH_RESPONSES_SQL.format(captures=NORMALIZED_CAPTURES_SQL, targets=RESOLVE_TARGETS_SQL)
+    return late, latest, attach
+
+
+LATE_CAPTURES_SQL, LATEST_CAPTURE_PER_URL_SQL, ATTACH_RESPONSES_SQL = _reference_sql()

@@ -214,3 +214,69 @@ def apply_outcomes(frontier: DataFrame, outcomes: DataFrame) -> DataFrame:
         lm.alias("last_modified"),
         F.when(hit, F.col("o_at")).otherwise(F.col("last_check_time")).alias("last_check_time"),
         F.when(hit, status).otherwise(F.col("last_scrape_status")).cast("int").alias("last_scrape_status"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of the same results over the raw tables, used to test the
+# jobs above. `now` is the default 2026-05-15T00:00:00Z.
+
+LOADED_SITES_SQL = r"""
+WITH n AS (
+  SELECT site_id, lower(regexp_replace(url_prefix, '^\s+|\s+$', '', 'g')) AS url_prefix FROM url_bases
+), k AS (
+  SELECT url_prefix, min(site_id) AS site_id FROM n
+  WHERE url_prefix IS NOT NULL AND url_prefix <> '' GROUP BY url_prefix
+)
+SELECT site_id, url_prefix,
+  CASE WHEN strpos(url_prefix, '/') > 0 THEN substr(url_prefix, 1, strpos(url_prefix, '/') - 1)
+       ELSE url_prefix END AS host,
+  CASE WHEN strpos(url_prefix, '/') > 0 THEN substr(url_prefix, strpos(url_prefix, '/')) ELSE '' END AS prefix_path
+FROM k
+"""
+
+SEED_FRONTIER_SQL = f"""
+SELECT site_id, CASE WHEN prefix_path <> '' THEN prefix_path ELSE '/' END AS path,
+  NULL::VARCHAR AS etag, NULL::TIMESTAMPTZ AS no_scrape_before, NULL::TIMESTAMPTZ AS last_modified,
+  NULL::TIMESTAMPTZ AS last_check_time, NULL::INTEGER AS last_scrape_status
+FROM ({LOADED_SITES_SQL}) s
+"""
+
+DUE_URLS_SQL = """
+SELECT url_id, site_id, path, etag, no_scrape_before, last_modified, last_check_time, last_scrape_status
+FROM scraped_urls
+WHERE lock IS NULL AND (no_scrape_before IS NULL OR no_scrape_before <= TIMESTAMPTZ '2026-05-15 00:00:00+00')
+"""
+
+DUE_SITES_SQL = f"""
+SELECT s.site_id, s.url_prefix, count(*) AS n_due
+FROM ({DUE_URLS_SQL}) d JOIN ({LOADED_SITES_SQL}) s ON d.site_id = s.site_id
+GROUP BY s.site_id, s.url_prefix
+"""
+
+RESOLVE_TARGETS_SQL = f"""
+SELECT d.url_id, d.site_id, d.path, 'https://' || s.host || d.path AS url,
+  d.etag AS prior_etag, d.last_modified AS prior_last_modified
+FROM ({DUE_URLS_SQL}) d JOIN ({LOADED_SITES_SQL}) s ON d.site_id = s.site_id
+"""
+
+RELEASE_LOCKS_SQL = """
+SELECT url_id, site_id, path, etag, no_scrape_before, last_modified, last_check_time, last_scrape_status,
+  lock IS NOT NULL AS had_lock
+FROM scraped_urls
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'sites.id_not_null' AS rule, count(*) FILTER (WHERE site_id IS NULL) AS n_violations FROM url_bases
+UNION ALL SELECT 'sites.id_unique', count(site_id) - count(DISTINCT site_id) FROM url_bases
+UNION ALL SELECT 'sites.prefix_not_null', count(*) FILTER (WHERE url_prefix IS NULL) FROM url_bases
+UNION ALL SELECT 'sites.prefix_unique', count(url_prefix) - count(DISTINCT url_prefix) FROM url_bases
+UNION ALL SELECT 'frontier.id_unique', count(url_id) - count(DISTINCT url_id) FROM scraped_urls
+UNION ALL SELECT 'frontier.not_null', count(*) FILTER (WHERE site_id IS NULL OR path IS NULL) FROM scraped_urls
+UNION ALL SELECT 'frontier.site_exists', count(*) FROM scraped_urls f
+  WHERE f.site_id IS NOT NULL AND f.site_id NOT IN (SELECT site_id FROM url_bases WHERE site_id IS NOT NULL)
+UNION ALL SELECT 'frontier.key_unique',
+  count(*) FILTER (WHERE site_id IS NOT NULL AND path IS NOT NULL)
+  - (SELECT count(*) FROM (SELECT DISTINCT site_id, path FROM scraped_urls
+                           WHERE site_id IS NOT NULL AND path IS NOT NULL))
+  FROM scraped_urls
+"""

@@ -96,3 +96,72 @@ def next_crawl_time(captures: DataFrame, default_age: int = DEFAULT_AGE_SECONDS)
     return captures.where(F.col("get_status") == 200).select(
         "response_id",
         next_visit(F.col("fetched_at"), F.col("get_headers"), default_age).alias("next_scrape_after"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB)
+# Plain SQL statements of the same results over the raw tables, used to test the
+# jobs above.
+
+def _header_sql(m: str, name: str) -> str:
+    return f"list_filter(map_entries({m}), lambda e: lower(e.key) = '{name}')[1].value"
+
+
+def _etag_sql(v: str) -> str:
+    return (f"CASE WHEN {v} IS NULL OR {v} = '' THEN NULL ELSE regexp_replace(CASE WHEN starts_with({v}, 'W/') "
+            f"THEN substr({v}, 3) ELSE {v} END, '^\"|\"$', '', 'g') END")
+
+
+def _date_sql(v: str) -> str:
+    imf = r"'^\s*[A-Za-z]{3}, (\d{2}) ([A-Za-z]{3}) (\d{4}) (\d{2}):(\d{2}):(\d{2}) GMT\s*$'"
+    iso = r"'^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)$'"
+    month = (f"list_position(['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'], "
+             f"regexp_extract({v}, {imf}, 2))")
+    parts = ", ".join(f"CAST(regexp_extract({v}, {imf}, {i}) AS INTEGER)" for i in (3,)) + f", {month}, " + \
+        ", ".join(f"CAST(regexp_extract({v}, {imf}, {i}) AS INTEGER)" for i in (1, 4, 5)) + \
+        f", CAST(regexp_extract({v}, {imf}, 6) AS DOUBLE)"
+    return (f"CASE WHEN regexp_matches({v}, {imf}) AND {month} > 0 THEN try(make_timestamptz({parts}, 'UTC')) "
+            f"WHEN regexp_matches({v}, {iso}) THEN TRY_CAST({v} AS TIMESTAMPTZ) END")
+
+
+EXTRACT_VALIDATORS_SQL = f"""
+SELECT response_id,
+  {_etag_sql(_header_sql('head_headers', 'etag'))} AS head_etag,
+  {_date_sql(_header_sql('head_headers', 'last-modified'))} AS head_last_modified,
+  {_etag_sql(_header_sql('get_headers', 'etag'))} AS get_etag,
+  {_date_sql(_header_sql('get_headers', 'last-modified'))} AS get_last_modified
+FROM (SELECT DISTINCT ON (response_id) * FROM http_responses)
+"""
+
+_ROBOTS_NOINDEX_SQL = ("coalesce(list_contains(list_transform(string_split(" + _header_sql("head_headers", "x-robots-tag")
+                       + r", ','), lambda p: lower(regexp_replace(p, '^\s+|\s+$', '', 'g'))), 'noindex'), false)")
+
+SCREEN_RESPONSES_SQL = f"""
+WITH c AS (
+  SELECT response_id, coalesce(head_status, 599) AS status, {_ROBOTS_NOINDEX_SQL} AS noindex,
+    coalesce(starts_with({_header_sql('head_headers', 'content-type')}, 'text/html'), false) AS html
+  FROM (SELECT DISTINCT ON (response_id) * FROM http_responses)
+)
+SELECT response_id,
+  CASE WHEN status <> 200 THEN 'failed' WHEN noindex THEN 'no_index' WHEN NOT html THEN 'no_index'
+       ELSE 'pass' END AS outcome,
+  CASE WHEN status <> 200 THEN 'status' WHEN noindex THEN 'robots_header' WHEN NOT html THEN 'content_type'
+       END AS reason,
+  status
+FROM c
+"""
+
+NEXT_CRAWL_TIME_SQL = f"""
+WITH c AS (
+  SELECT response_id, fetched_at,
+    regexp_extract({_header_sql('get_headers', 'cache-control')}, 'max-age=(\\d+)', 1) AS digits,
+    {_date_sql(_header_sql('get_headers', 'expires'))} AS expires
+  FROM (SELECT DISTINCT ON (response_id) * FROM http_responses) WHERE get_status = 200
+)
+SELECT response_id, greatest(
+  fetched_at + INTERVAL {DEFAULT_AGE_SECONDS} SECOND,
+  CASE WHEN digits <> '' AND TRY_CAST(digits AS HUGEINT) IS NOT NULL
+        AND epoch_us(fetched_at) + TRY_CAST(digits AS HUGEINT) * 1000000 <= {MAX_MICROS}
+       THEN make_timestamptz(CAST(epoch_us(fetched_at) + TRY_CAST(digits AS HUGEINT) * 1000000 AS BIGINT)) END,
+  expires) AS next_scrape_after
+FROM c
+"""

@@ -39,3 +39,26 @@ def crawl_totals(frontier: DataFrame) -> DataFrame:
     percent = F.when(t > 0, F.expr("(checked * 200 + tracked) div (tracked * 2)"))
     return agg.select(t.cast("bigint").alias("tracked"), c.cast("bigint").alias("checked"),
                       percent.cast("int").alias("percent"))
+
+
+# ------------------------------------------------------------- reference SQL (DuckDB)
+
+SITE_STATS_SQL = """
+SELECT b.site_id, b.url_prefix, count(f.site_id) AS tracked, count(f.last_check_time) AS checked
+FROM url_bases b LEFT JOIN scraped_urls f ON f.site_id = b.site_id
+GROUP BY b.site_id, b.url_prefix
+"""
+
+SITE_STATS_PAGE_SQL = f"""
+WITH page AS (
+  SELECT * FROM ({SITE_STATS_SQL}) s WHERE site_id > 0 ORDER BY site_id LIMIT 20
+)
+SELECT *, max(site_id) OVER () AS next_after FROM page
+"""
+
+CRAWL_TOTALS_SQL = """
+SELECT count(*) AS tracked, count(last_check_time) AS checked,
+  CASE WHEN count(*) > 0 THEN CAST(floor((count(last_check_time) * 200 + count(*)) / (2 * count(*))) AS INTEGER)
+  END AS percent
+FROM scraped_urls
+"""
