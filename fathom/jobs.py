@@ -27,7 +27,7 @@ from fathom.operators import stats as st
 from fathom.operators.captures import DEFAULT_NOW
 from fathom.plans import crawl, index_store, store
 from fathom.schemas import FRONTIER_COLUMNS
-from fathom.session import work_dir
+from fathom.session import cut, work_dir
 from fathom.sources import tables
 
 
@@ -40,17 +40,17 @@ def clean_content(spark: SparkSession, root: str) -> DataFrame:
 
 def build_postings(spark: SparkSession, root: str) -> DataFrame:
     """Term counts per document of the cleaned text of every indexed document."""
-    return ix.build_postings(ix.clean_content(tables.documents(spark, root)).checkpoint())
+    return ix.build_postings(cut(ix.clean_content(tables.documents(spark, root))))
 
 
 def field_postings(spark: SparkSession, root: str) -> DataFrame:
     """Postings of the four indexed fields: cleaned text, raw HTML, title, description."""
-    return ix.field_postings(ix.clean_content(tables.documents(spark, root)).checkpoint())
+    return ix.field_postings(cut(ix.clean_content(tables.documents(spark, root))))
 
 
 def index_stats(spark: SparkSession, root: str) -> DataFrame:
     """Document frequency per term with the corpus size and mean document length."""
-    return ix.index_stats(build_postings(spark, root).checkpoint())
+    return ix.index_stats(cut(build_postings(spark, root)))
 
 
 def _index(spark: SparkSession, root: str) -> index_store.SearchIndex:
@@ -70,7 +70,7 @@ def analyze_queries(spark: SparkSession, root: str) -> DataFrame:
 
 def _expansions(spark: SparkSession, root: str, idx: index_store.SearchIndex, fuzzy: bool = True):
     analyzed = srch.analyze_queries(tables.queries(spark, root))
-    exp = srch.expand_tokens(analyzed, idx.terms, fuzzy=fuzzy).checkpoint()
+    exp = cut(srch.expand_tokens(analyzed, idx.terms, fuzzy=fuzzy))
     return analyzed, exp
 
 
@@ -84,7 +84,7 @@ def expand_fuzzy(spark: SparkSession, root: str) -> DataFrame:
 def _scored(spark: SparkSession, root: str):
     idx = _index(spark, root)
     analyzed, exp = _expansions(spark, root, idx)
-    pos_exp = srch.position_expansions(analyzed, exp, key="query_id").checkpoint()
+    pos_exp = cut(srch.position_expansions(analyzed, exp, key="query_id"))
     return srch.score_matches(pos_exp, idx.postings, idx.n_docs, idx.avg_len, key="query_id")
 
 
@@ -279,7 +279,7 @@ def extract_validators(spark: SparkSession, root: str) -> DataFrame:
 def _facts(spark: SparkSession, root: str) -> DataFrame:
     """Parse every distinct capture with a body once (cut from its lineage)."""
     c = scr.header_robots(cap.with_norm_url(cap.dedupe_captures(tables.captures(spark, root))))
-    return extract.page_facts(c).checkpoint()
+    return cut(extract.page_facts(c))
 
 
 def robots_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -351,13 +351,13 @@ def scrape_pages(spark: SparkSession, root: str, now=DEFAULT_NOW) -> DataFrame:
 
 
 def _round(spark, root, now=DEFAULT_NOW) -> DataFrame:
-    return crawl.round_outcomes(_sites(spark, root), tables.frontier(spark, root),
-                                tables.captures(spark, root), now).checkpoint()
+    return cut(crawl.round_outcomes(_sites(spark, root), tables.frontier(spark, root),
+                                tables.captures(spark, root), now))
 
 
 def _all_outcomes(spark, root) -> DataFrame:
-    return crawl.capture_outcomes(_sites(spark, root), tables.frontier(spark, root),
-                                  tables.captures(spark, root)).checkpoint()
+    return cut(crawl.capture_outcomes(_sites(spark, root), tables.frontier(spark, root),
+                                  tables.captures(spark, root)))
 
 
 def scrape_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +420,7 @@ def build_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def split_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Acceptance of each built document; publishes the rejected ones with their reason."""
-    built = _built(spark, root).checkpoint()
+    built = cut(_built(spark, root))
     store.write_tables(spark, work_dir(spark, "rejects"), {
         "rejects": built.where(~F.col("accepted")).select("response_id", "url_id", "doc_id", "reason",
                                                           "source_url")})

@@ -15,6 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.session import cut
 from fathom.operators import captures as cap
 from fathom.operators import documents as docs_op
 from fathom.operators import frontier as fr
@@ -96,7 +97,7 @@ def crawl_round(spark: SparkSession, sites: DataFrame, frontier: DataFrame, docu
         batch = fr.sample_by_site(due, n, seed)
         targets = fr.resolve_targets(batch, sites)
     outcomes = round_outcomes(sites, frontier, captures, now, targets)
-    outcomes = outcomes.checkpoint()
+    outcomes = cut(outcomes)
     new_frontier = assign_url_ids(next_frontier(frontier, outcomes, sites))
     new_docs, rejects = docs_op.update_documents(documents, outcomes)
     return publish_round(spark, path, new_frontier, new_docs, rejects, now=now.isoformat())

@@ -66,3 +66,18 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path
+
+
+def cut(df):
+    """Materialise `df` in the checkpoint folder and return a frame reading it back.
+
+    The frame is persisted first, so the checkpoint files are written from that copy
+    instead of computing the plan a second time; the copy is released afterwards."""
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
