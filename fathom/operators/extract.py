@@ -97,6 +97,39 @@ def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=cols)
 
 
+def _with_facts(passthrough: T.StructType):
+    names = [f.name for f in passthrough.fields]
+    fact_cols = [f.name for f in FACTS.fields if f.name != "response_id"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            facts = []
+            for parse, rid, url, body, nofollow in zip(pdf["_parse"], pdf["response_id"], pdf["norm_url"],
+                                                       pdf["body"], pdf["header_nofollow"]):
+                f = _facts_row(rid, url, body, nofollow) if parse and body is not None else {}
+                facts.append([f.get(c) for c in fact_cols])
+            out = pdf[names].reset_index(drop=True)
+            extra = pd.DataFrame(facts, columns=fact_cols)
+            yield pd.concat([out, extra], axis=1)
+    return run
+
+
+def add_page_facts(rows: DataFrame, parse: str = "_parse") -> DataFrame:
+    """Parse, in the same pass and without any shuffle, the bodies of rows whose boolean
+    column `parse` is true, and add the FACTS columns to every row (null when not parsed).
+
+    `rows` needs response_id, norm_url, body and header_nofollow; the body is dropped
+    from the output."""
+    keep = [c for c in rows.columns if c != "body"]
+    prepared = rows.select(*keep, F.when(F.col(parse), F.col("body")).alias("body")) \
+        .withColumnRenamed(parse, "_parse")
+    keep = ["_parse" if c == parse else c for c in keep]
+    passthrough = T.StructType([prepared.schema[c] for c in keep])
+    out = T.StructType(list(passthrough.fields) + [f for f in FACTS.fields if f.name != "response_id"])
+    return prepared.select(*keep, "body").mapInPandas(_with_facts(passthrough), out) \
+        .withColumnRenamed("_parse", parse)
+
+
 def page_facts(pages: DataFrame) -> DataFrame:
     """Parse every page once. Input columns: response_id, norm_url, body (non-null),
     header_nofollow. Output: the FACTS columns, one row per input row."""

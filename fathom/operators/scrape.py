@@ -11,7 +11,8 @@ The first rule that applies wins:
 7. otherwise                                  -> 'scraped' with status 200 and the record
 
 Rules 1-4 are JVM expressions over headers; only pages that pass them are
-sent, once each, to the parse pass.
+parsed, in one Arrow pass that adds the page record to the row where it is
+(no shuffle of bodies, no join back).
 """
 
 from __future__ import annotations
@@ -45,20 +46,25 @@ def classify(fetched: DataFrame, default_age: int = DEFAULT_AGE_SECONDS) -> Data
     pre = (F.when(head_outcome == "failed", "failed").when(head_outcome == "no_index", "no_index")
            .when(unchanged, "unchanged").when(get_status != 200, "get_failed")
            .when(F.col("body").isNull(), "error").otherwise("parse"))
-    staged = fetched.withColumn("_pre", pre).withColumn(
-        "header_nofollow", robots_nofollow(header(F.col("head_headers"), "x-robots-tag")))
-    to_parse = (staged.where(F.col("_pre") == "parse")
-                .select("response_id", "norm_url", "body", "header_nofollow")
-                .dropDuplicates(["response_id"]))
-    facts = extract.page_facts(to_parse)
-    j = staged.drop("body").join(facts, "response_id", "left")
+    gv = validators("get", F.col("get_headers"))
+    # Everything that needs the header maps is evaluated here, in the JVM, so the
+    # maps never travel to Python; the parse pass then adds the page record in
+    # place, without a shuffle or a join back.
+    staged = fetched.select(
+        "url_id", "response_id", "norm_url", "fetched_at", "body",
+        pre.alias("_pre"), head_status.alias("_head_status"), get_status.alias("_get_status"),
+        robots_nofollow(header(F.col("head_headers"), "x-robots-tag")).alias("header_nofollow"),
+        gv["get_etag"].alias("_get_etag"), gv["get_last_modified"].alias("_get_lm"),
+        next_visit(F.col("fetched_at"), F.col("get_headers"), default_age).alias("_next"),
+        (pre == "parse").alias("_parse"))
+    j = extract.add_page_facts(staged, "_parse")
     kind = (F.when(F.col("_pre") == "get_failed", "failed")
             .when((F.col("_pre") == "parse") & ~F.coalesce(F.col("parsed"), F.lit(False)), "error")
             .when((F.col("_pre") == "parse") & F.col("meta_noindex"), "no_index")
             .when(F.col("_pre") == "parse", "scraped").otherwise(F.col("_pre")))
     scraped = kind == "scraped"
-    gv = validators("get", F.col("get_headers"))
-    status = (F.when(kind == "failed", F.when(F.col("_pre") == "failed", head_status).otherwise(get_status))
+    status = (F.when(kind == "failed", F.when(F.col("_pre") == "failed", F.col("_head_status"))
+                     .otherwise(F.col("_get_status")))
               .when(kind == "error", F.lit(0)).when(scraped, F.lit(200)))
 
     def payload(c):
@@ -67,9 +73,9 @@ def classify(fetched: DataFrame, default_age: int = DEFAULT_AGE_SECONDS) -> Data
     return j.select(
         "url_id", "response_id", "norm_url", "fetched_at", kind.alias("outcome"),
         status.cast("int").alias("status"),
-        payload(gv["get_etag"]).alias("etag"),
-        payload(gv["get_last_modified"]).alias("last_modified"),
-        payload(next_visit(F.col("fetched_at"), F.col("get_headers"), default_age)).alias("next_scrape_after"),
+        payload(F.col("_get_etag")).alias("etag"),
+        payload(F.col("_get_lm")).alias("last_modified"),
+        payload(F.col("_next")).alias("next_scrape_after"),
         payload(F.col("title")).alias("title"),
         payload(F.col("description")).alias("description"),
         payload(F.col("canonical_url")).alias("canonical_url"),
