@@ -464,11 +464,6 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     old = _index(spark, root)
     path = _updated_docs(spark, root)
     snap = store.read_table(spark, path, "documents")
-    before = tables.documents(spark, root)
-    changed = (docs_op.live(snap).drop("deleted")
-               .join(before.select("doc_id", F.col("last_scraped").alias("_old_ts")), "doc_id", "left")
-               .where(F.col("_old_ts").isNull() | (F.col("_old_ts") != F.col("last_scraped")))
-               .drop("_old_ts", "content_cleaned"))
-    deleted = snap.where("deleted").select("doc_id")
+    changed, deleted = index_store.changes_between(tables.documents(spark, root), snap)
     new = index_store.refresh_index(spark, old, changed, deleted, work_dir(spark, "search-index"))
     return index_store.postings_sorted(new.postings)

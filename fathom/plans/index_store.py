@@ -112,5 +112,17 @@ def refresh_index(spark: SparkSession, old: SearchIndex, changed_docs: DataFrame
     return open_index(spark, path)
 
 
+def changes_between(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(changed, deleted) documents from a collection `before` (live documents) to a
+    snapshot `after` (with tombstones): changed are live documents that are new or whose
+    last_scraped moved; deleted are tombstoned ids."""
+    changed = (after.where(~F.col("deleted")).drop("deleted", "content_cleaned")
+               .join(before.select("doc_id", F.col("last_scraped").alias("_before")), "doc_id", "left")
+               .where(F.col("_before").isNull() | (F.col("_before") != F.col("last_scraped")))
+               .drop("_before"))
+    deleted = after.where(F.col("deleted")).select("doc_id")
+    return changed, deleted
+
+
 def postings_sorted(p: DataFrame) -> DataFrame:
     return p.select("term", "doc_id", F.col("tf").cast("int"), F.col("doc_len").cast("int"))
