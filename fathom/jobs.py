@@ -207,7 +207,7 @@ def remove_sites(spark: SparkSession, root: str, ids: list[int] | None = None) -
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
-    """Violations of the not-null, unique and foreign-key rules of the original store."""
+    """Violations of the not-null, unique and foreign-key rules a URL store enforces."""
     return fr.check_constraints(tables.sites_raw(spark, root), tables.frontier(spark, root))
 
 

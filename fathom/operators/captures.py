@@ -125,7 +125,7 @@ def attach_responses(captures: DataFrame, targets: DataFrame, now=DEFAULT_NOW) -
                     F.col("capture.get_status").alias("get_status"))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------ the same results in plain SQL (DuckDB)
 # Plain SQL statements of the same results over the raw tables, used to test the
 # jobs above. `now` is the default 2026-05-15T00:00:00Z.
 
@@ -231,7 +231,7 @@ FROM ({targets}) t LEFT JOIN c ON c.norm_url = t.url
 """
 
 
-def _reference_sql():
+def _pairing_sql():
     from fathom.operators.frontier import LOADED_SITES_SQL, RESOLVE_TARGETS_SQL
     urls = _URLS_SQL.format(sites=LOADED_SITES_SQL)
     late = LATE_CAPTURES_SQL.format(captures=NORMALIZED_CAPTURES_SQL, urls=urls)
@@ -241,4 +241,4 @@ def _reference_sql():
     return late, latest, attach
 
 
-LATE_CAPTURES_SQL, LATEST_CAPTURE_PER_URL_SQL, ATTACH_RESPONSES_SQL = _reference_sql()
+LATE_CAPTURES_SQL, LATEST_CAPTURE_PER_URL_SQL, ATTACH_RESPONSES_SQL = _pairing_sql()

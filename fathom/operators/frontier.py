@@ -216,7 +216,7 @@ def apply_outcomes(frontier: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.when(hit, status).otherwise(F.col("last_scrape_status")).cast("int").alias("last_scrape_status"))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------ the same results in plain SQL (DuckDB)
 # Plain SQL statements of the same results over the raw tables, used to test the
 # jobs above. `now` is the default 2026-05-15T00:00:00Z.
 

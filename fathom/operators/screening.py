@@ -98,7 +98,7 @@ def next_crawl_time(captures: DataFrame, default_age: int = DEFAULT_AGE_SECONDS)
         next_visit(F.col("fetched_at"), F.col("get_headers"), default_age).alias("next_scrape_after"))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------ the same results in plain SQL (DuckDB)
 # Plain SQL statements of the same results over the raw tables, used to test the
 # jobs above.
 

@@ -41,7 +41,7 @@ def crawl_totals(frontier: DataFrame) -> DataFrame:
                       percent.cast("int").alias("percent"))
 
 
-# ------------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------ the same results in plain SQL (DuckDB)
 
 SITE_STATS_SQL = """
 SELECT b.site_id, b.url_prefix, count(f.site_id) AS tracked, count(f.last_check_time) AS checked
