@@ -365,9 +365,13 @@ def scrape_captures(spark: SparkSession, root: str) -> DataFrame:
     raw = tables.captures(spark, root)
     _, quarantine = cap.split_valid(raw)
     out = _all_outcomes(spark, root)
-    links = crawl.round_links(out, _sites(spark, root))
+    resolved = (out.where(F.col("outcome") == "scraped")
+                .select("response_id", F.explode("links").alias("l"))
+                .select("response_id", "l.pos", "l.url", "l.host", "l.path").dropDuplicates(["response_id", "pos"]))
+    matched = crawl.round_links(out, _sites(spark, root))
     path = store.write_tables(spark, work_dir(spark, "scrape-captures"), {
-        "quarantine": quarantine, "outcomes": out.drop("content", "links"), "links": links})
+        "quarantine": quarantine, "outcomes": out.drop("content", "links"), "links": resolved,
+        "site_links": matched})
     return store.read_table(spark, path, "outcomes").select(*sc.OUTCOME_COLUMNS)
 
 

@@ -115,10 +115,13 @@ def refresh_index(spark: SparkSession, old: SearchIndex, changed_docs: DataFrame
 def changes_between(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(changed, deleted) documents from a collection `before` (live documents) to a
     snapshot `after` (with tombstones): changed are live documents that are new or whose
-    last_scraped moved; deleted are tombstoned ids."""
+    scrape time, URL or content differ; deleted are tombstoned ids."""
+    def fingerprint(df):
+        return F.xxhash64(F.col("last_scraped"), F.col("canonical_url"), F.col("content"))
+
     changed = (after.where(~F.col("deleted")).drop("deleted", "content_cleaned")
-               .join(before.select("doc_id", F.col("last_scraped").alias("_before")), "doc_id", "left")
-               .where(F.col("_before").isNull() | (F.col("_before") != F.col("last_scraped")))
+               .join(before.select("doc_id", fingerprint(before).alias("_before")), "doc_id", "left")
+               .where(F.col("_before").isNull() | (F.col("_before") != fingerprint(after)))
                .drop("_before"))
     deleted = after.where(F.col("deleted")).select("doc_id")
     return changed, deleted
