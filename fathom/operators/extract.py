@@ -121,13 +121,19 @@ def add_page_facts(rows: DataFrame, parse: str = "_parse") -> DataFrame:
     `rows` needs response_id, norm_url, body and header_nofollow; the body is dropped
     from the output."""
     keep = [c for c in rows.columns if c != "body"]
-    prepared = rows.select(*keep, F.when(F.col(parse), F.col("body")).alias("body")) \
+    # Timestamps cross into Python as UTC microseconds, so the pass never depends on
+    # the session time zone.
+    stamps = [c for c in keep if isinstance(rows.schema[c].dataType, T.TimestampType)]
+    prepared = rows.select(*[F.unix_micros(c).alias(c) if c in stamps else F.col(c) for c in keep],
+                           F.when(F.col(parse), F.col("body")).alias("body")) \
         .withColumnRenamed(parse, "_parse")
     keep = ["_parse" if c == parse else c for c in keep]
     passthrough = T.StructType([prepared.schema[c] for c in keep])
     out = T.StructType(list(passthrough.fields) + [f for f in FACTS.fields if f.name != "response_id"])
-    return prepared.select(*keep, "body").mapInPandas(_with_facts(passthrough), out) \
+    parsed = prepared.select(*keep, "body").mapInPandas(_with_facts(passthrough), out) \
         .withColumnRenamed("_parse", parse)
+    return parsed.select(*[F.timestamp_micros(c).alias(c) if c in stamps else F.col(c)
+                           for c in parsed.columns])
 
 
 def page_facts(pages: DataFrame) -> DataFrame:
