@@ -101,3 +101,34 @@ def test_deletion_variants_match_python(spark):
         want = {w} | {w[:i] + w[i + 1:] for i in range(len(w))} | {
             w[:i] + w[i + 1:j] + w[j + 1:] for i in range(len(w)) for j in range(i + 1, len(w))}
         assert set(r.v) == want
+
+
+def test_jvm_distance_matches_python(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from fathom.functions.fuzzy import osa_distance
+
+    pairs = [("ac", "cba"), ("form", "from"), ("ca", "abc"), ("é", "e"), ("", "abc"), ("abc", ""),
+             ("stremaing", "streaming"), ("spork", "spark"), ("abcd", "badc"), ("kitten", "sitting")]
+
+    @settings(max_examples=3, deadline=None)
+    @given(st.lists(st.tuples(st.text(alphabet="abcé", max_size=7), st.text(alphabet="abcé", max_size=7)),
+                    min_size=1, max_size=60))
+    def check(extra):
+        rows = pairs + extra
+        got = spark.createDataFrame(rows, "a string, b string").select(
+            "a", "b", osa_distance("a", "b").alias("d")).collect()
+        for r in got:
+            assert r.d == py_osa_distance(r.a, r.b), (r.a, r.b)
+
+    check()
+
+
+def test_jvm_snippets_match_python(spark):
+    texts = [("x " * 60 + "needle " + "y " * 100, ["needle"]), ("array.map here", ["array"]),
+             ("no match", ["zzz"]), ("don't stop", ["stop"]), ("数据库 and ünïcode text", ["ünïcode"]),
+             ("", ["a"]), ("a" * 300, ["b"]), ("the spark, spark!", ["spark", "the"])]
+    df = spark.createDataFrame(texts, "content_cleaned string, matched array<string>")
+    got = srch.with_snippet(df).collect()
+    for r in got:
+        assert r.snippet == srch._snippet(r.content_cleaned, r.matched)
