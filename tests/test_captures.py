@@ -4,7 +4,6 @@ URLs and headers are made up for the tests."""
 
 import os
 
-from pyspark.sql import functions as F
 
 from fathom import schemas
 from fathom.operators import captures as cap

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from fathom.functions.fuzzy import deletion_variants, py_osa_distance
 from fathom.operators import search as srch

@@ -1,6 +1,5 @@
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from fathom.functions.text import clean_html, py_clean_html, py_token_spans, tokens
