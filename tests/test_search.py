@@ -131,3 +131,31 @@ def test_jvm_snippets_match_python(spark):
     got = srch.with_snippet(df).collect()
     for r in got:
         assert r.snippet == srch._snippet(r.content_cleaned, r.matched)
+
+
+def brute_expansions(tokens, vocab):
+    out = {}
+    for t in tokens:
+        e = 0 if len(t) <= 2 else 1 if len(t) <= 5 else 2
+        cands = sorted(((1 - d / min(len(t), len(term)), term, d) for term in vocab
+                        if abs(len(term) - len(t)) <= e for d in [py_osa_distance(t, term)] if d <= e),
+                       key=lambda x: (-x[0], x[1]))
+        out[t] = {term: (d, round(w, 9)) for w, term, d in cands[:50]}
+    return out
+
+
+def test_expansion_strategies_equal_brute_force(spark, data_dir, tmp_path):
+    import os
+    from fathom.sources import tables
+    folder = os.path.join(data_dir, "sf0.01")
+    idx = index_store.build_search_index(spark, tables.documents(spark, folder), str(tmp_path / "idx"))
+    vocab = [r.term for r in idx.terms.select("term").collect()]
+    toks = sorted({r.token for r in srch.analyze_queries(tables.queries(spark, folder)).select("token").collect()})
+    # A typo'd and an accented token are made up for the test.
+    for batch in (toks[:20] + ["stremaing", "ünïcode"], toks):
+        df = spark.createDataFrame([(t,) for t in batch], "token string")
+        got = {}
+        for r in srch.expand_tokens(df, idx.terms).collect():
+            got.setdefault(r.token, {})[r.term] = (r.edits, round(r.weight, 9))
+        want = brute_expansions(batch, vocab)
+        assert {t: v for t, v in want.items() if v} == got
