@@ -93,9 +93,7 @@ def crawl_round(spark: SparkSession, sites: DataFrame, frontier: DataFrame, docu
     every due URL."""
     targets = None
     if n is not None:
-        due = fr.due_of_loaded_sites(frontier, sites, now)
-        batch = fr.sample_by_site(due, n, seed)
-        targets = fr.resolve_targets(batch, sites)
+        targets = persisted_batch(spark, sites, frontier, path + "-batch", now, n, seed)
     outcomes = round_outcomes(sites, frontier, captures, now, targets)
     outcomes = cut(outcomes)
     new_frontier = assign_url_ids(next_frontier(frontier, outcomes, sites))
@@ -103,6 +101,17 @@ def crawl_round(spark: SparkSession, sites: DataFrame, frontier: DataFrame, docu
     return publish_round(spark, path, new_frontier, new_docs, rejects, now=now.isoformat())
 
 
+def persisted_batch(spark: SparkSession, sites: DataFrame, frontier: DataFrame, path: str, now, n: int,
+                    seed: int) -> DataFrame:
+    """The round's site-balanced batch of target URLs, written once at `path`; a restarted
+    round reads the written batch instead of drawing again."""
+    if not store.is_published(spark, path):
+        due = fr.due_of_loaded_sites(frontier, sites, now)
+        batch = fr.resolve_targets(fr.sample_by_site(due, n, seed), sites)
+        store.write_tables(spark, path, {"batch": batch}, now=now.isoformat(), n=n, seed=seed)
+    return store.read_table(spark, path, "batch")
+
+
 def live_documents(snapshot_docs: DataFrame) -> DataFrame:
     """The searchable documents of a snapshot (tombstones removed)."""
     return snapshot_docs.where(~F.col("deleted")).drop("deleted")
