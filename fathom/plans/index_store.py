@@ -29,6 +29,7 @@ from fathom.operators import search as srch
 from fathom.plans.store import is_published, mark_published
 
 DOC_FIELDS = ["doc_id", "canonical_url", "title", "description", "last_scraped", "content_cleaned"]
+POSTING_FIELDS = ["term", "doc_id", "tf", "doc_len"]
 
 
 @dataclass
@@ -97,13 +98,13 @@ def refresh_index(spark: SparkSession, old: SearchIndex, changed_docs: DataFrame
     and term and corpus statistics are recomputed from the merged postings."""
     gone = changed_docs.select("doc_id").unionByName(deleted_ids.select("doc_id")).distinct()
     fresh = ix.clean_content(changed_docs).select(*DOC_FIELDS)
-    kept_docs = old.docs.join(gone, "doc_id", "left_anti")
+    kept_docs = old.docs.join(gone, "doc_id", "left_anti").select(*DOC_FIELDS)
     (kept_docs.unionByName(fresh).sortWithinPartitions("doc_id")
      .write.mode("overwrite").parquet(os.path.join(path, "docs")))
     fresh_stored = (spark.read.parquet(os.path.join(path, "docs"))
                     .join(changed_docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    kept_postings = old.postings.join(gone, "doc_id", "left_anti")
-    merged = kept_postings.unionByName(ix.build_postings(fresh_stored))
+    kept_postings = old.postings.join(gone, "doc_id", "left_anti").select(*POSTING_FIELDS)
+    merged = kept_postings.unionByName(ix.build_postings(fresh_stored).select(*POSTING_FIELDS))
     _write_postings(merged, os.path.join(path, "postings"))
     p = spark.read.parquet(os.path.join(path, "postings"))
     ix.term_stats(p).write.mode("overwrite").parquet(os.path.join(path, "terms"))
