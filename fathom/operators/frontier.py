@@ -21,7 +21,6 @@ from fathom.functions.joins import bounded_broadcast
 from fathom.schemas import FRONTIER_COLUMNS
 
 DEFAULT_NOW = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
-STATE_COLUMNS = ["etag", "no_scrape_before", "last_modified", "last_check_time", "last_scrape_status"]
 _STATE_TYPES = [("etag", "string"), ("no_scrape_before", "timestamp"), ("last_modified", "timestamp"),
                 ("last_check_time", "timestamp"), ("last_scrape_status", "int")]
 

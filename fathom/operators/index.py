@@ -50,11 +50,6 @@ def field_postings(docs: DataFrame, fields=INDEXED_FIELDS) -> DataFrame:
     return _postings_of(stacked, "text", extra=("field",))
 
 
-def document_lengths(postings: DataFrame) -> DataFrame:
-    """(doc_id, doc_len) of every document with at least one token."""
-    return postings.groupBy("doc_id").agg(F.max("doc_len").alias("doc_len"))
-
-
 def term_stats(postings: DataFrame) -> DataFrame:
     """(term, df): the number of documents holding each term."""
     return postings.groupBy("term").agg(F.count(F.lit(1)).alias("df"))

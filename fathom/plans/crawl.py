@@ -112,11 +112,6 @@ def persisted_batch(spark: SparkSession, sites: DataFrame, frontier: DataFrame,
     return store.read_table(spark, path, "batch")
 
 
-def live_documents(snapshot_docs: DataFrame) -> DataFrame:
-    """The searchable documents of a snapshot (tombstones removed)."""
-    return snapshot_docs.where(~F.col("deleted")).drop("deleted")
-
-
 def crawl_rounds(spark: SparkSession, sites: DataFrame, frontier: DataFrame, documents: DataFrame,
                  captures: DataFrame, path: str, start=DEFAULT_NOW, rounds: int = 3,
                  step=dt.timedelta(days=1), n: int | None = None, seed: int = 0) -> list[str]:

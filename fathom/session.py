@@ -2,8 +2,9 @@
 
 Jobs that persist intermediate tables (snapshots, the search index, stream
 checkpoints) put them under the cluster's shared checkpoint folder, read from
-the session (`spark.checkpoint.dir`). Only when that is unset, as in a local
-run, does the engine create and register a folder of its own.
+the session (`spark.checkpoint.dir`). Only when that is unset in a local run
+does the engine create and register a folder of its own; on a cluster an unset
+folder is an error, never a machine-local fallback.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 SESSION_DEFAULTS = {
@@ -48,8 +50,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="fathom-ckpt-"))
+    else:
+        raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return sc.getCheckpointDir()
 
 
@@ -59,22 +63,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "fathom", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path of `path` when it is one (used for completion markers)."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def cut(df):
     """Materialise `df` in the checkpoint folder and return a frame reading it back.
 
     The frame is persisted first, so the checkpoint files are written from that copy
     instead of computing the plan a second time; the copy is released afterwards."""
-    from pyspark import StorageLevel
-
     checkpoint_dir(df.sparkSession)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
