@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from fathom.functions.http import trim_ws
 from fathom.operators.index import clean_content
+from fathom.session import cut
 
 # Namespace of document ids (a UUID): ids must equal those of existing collections.
 DOC_NAMESPACE = "1f0365d8-2a44-6ef0-a5ff-7804559ef9c4"
@@ -54,7 +55,12 @@ def split_rejects(docs: DataFrame) -> DataFrame:
 
 
 def _events(existing: DataFrame, incoming: DataFrame, deletes: DataFrame | None) -> DataFrame:
-    payload = ["canonical_url", "title", "description", "etag", "last_scraped", "last_updated", "content"]
+    payload = ["canonical_url", "title", "description", "etag", "last_scraped", "last_updated", "content",
+               "content_cleaned"]
+    if "content_cleaned" not in existing.columns:
+        existing = existing.withColumn("content_cleaned", F.lit(None).cast("string"))
+    if "content_cleaned" not in incoming.columns:
+        incoming = incoming.withColumn("content_cleaned", F.lit(None).cast("string"))
     types = {c: existing.schema[c].dataType for c in payload}
 
     def key(t, kind, incoming_flag, source_url, response_id):
@@ -100,6 +106,16 @@ def upsert_documents(existing: DataFrame, incoming: DataFrame) -> DataFrame:
     return live(resolve_events(existing, incoming)).select(*DOC_COLUMNS, "content")
 
 
+def clean_where_missing(resolved: DataFrame) -> DataFrame:
+    """Fill `content_cleaned` only where it is missing (new or replaced documents);
+    documents carried over keep the text cleaned when they were first stored, so a
+    round never re-cleans the whole collection."""
+    resolved = cut(resolved)
+    missing = F.col("content_cleaned").isNull() & F.col("content").isNotNull()
+    fresh = clean_content(resolved.where(missing).drop("content_cleaned"))
+    return resolved.where(~missing).unionByName(fresh.select(*resolved.columns))
+
+
 def alias_deletes(scraped: DataFrame) -> DataFrame:
     """(doc_id, deleted_at, response_id): a scraped page whose own URL differs from its
     canonical URL deletes the document keyed by its own URL."""
@@ -125,4 +141,4 @@ def update_documents(existing: DataFrame, outcomes: DataFrame) -> tuple[DataFram
     rejected = docs.where(~F.col("accepted")).select("response_id", "url_id", "doc_id", "reason",
                                                      "source_url")
     resolved = drop_aliases(existing, accepted, outcomes)
-    return clean_content(resolved), rejected
+    return clean_where_missing(resolved), rejected

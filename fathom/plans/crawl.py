@@ -127,6 +127,6 @@ def crawl_rounds(spark: SparkSession, sites: DataFrame, frontier: DataFrame, doc
         crawl_round(spark, sites, cur_frontier, cur_docs, captures, out, now, n, seed + i)
         published.append(out)
         cur_frontier = store.read_table(spark, out, "frontier")
-        cur_docs = store.read_table(spark, out, "documents").drop("content_cleaned")
+        cur_docs = store.read_table(spark, out, "documents")
         now = now + step
     return published
