@@ -1,0 +1 @@
+"""Scans of the crawl tables, batch and streaming, with declared schemas."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: landing captures, continuous ingestion, answering queries."""
