@@ -105,10 +105,12 @@ def latest_capture_per_url(captures: DataFrame, urls: DataFrame) -> DataFrame:
 def first_capture_after(captures: DataFrame, targets: DataFrame, now=DEFAULT_NOW) -> DataFrame:
     """Each target (url_id, url, ...) with its first capture at or after `now`.
 
-    Captures are reduced to one per URL before the join, so a URL fetched many
-    times adds one row to the shuffle, not many. A target without a capture keeps
-    a null `capture` struct."""
-    c = with_norm_url(dedupe_captures(captures)).where(F.col("fetched_at") >= F.lit(now))
+    Captures are reduced to one per URL by a partial-then-final aggregate, so a URL
+    fetched many times adds one row per task to the shuffle, not many. Redelivered
+    copies share (fetched_at, response_id) and collapse in the same aggregate, so no
+    separate de-duplication (another shuffle of bodies) is needed. A target without
+    a capture keeps a null `capture` struct."""
+    c = with_norm_url(captures).where(F.col("fetched_at") >= F.lit(now))
     first = c.groupBy("norm_url").agg(F.min_by(F.struct(
         "fetched_at", "response_id", "head_status", "head_headers", "get_status", "get_headers",
         "body"), F.struct("fetched_at", "response_id")).alias("capture"))
