@@ -81,11 +81,20 @@ def expand_fuzzy(spark: SparkSession, root: str) -> DataFrame:
     return analyzed.join(exp, "token").select("query_id", "pos", "term", "edits", "weight")
 
 
-def _scored(spark: SparkSession, root: str):
+def _scored(spark: SparkSession, root: str, size: int | None = None):
+    """Scores (or, with `size`, top hits) per query_id, computed once per distinct
+    token sequence and joined back to the query ids."""
     idx = _index(spark, root)
-    analyzed, exp = _expansions(spark, root, idx)
-    pos_exp = cut(srch.position_expansions(analyzed, exp, key="query_id"))
-    return srch.score_matches(pos_exp, idx.postings, idx.n_docs, idx.avg_len, key="query_id")
+    keys = srch.query_keys(tables.queries(spark, root))
+    dq = cut(srch.distinct_queries(keys))
+    qmap = keys.join(dq.select("qtext", "qkey"), "qtext").select("query_id", "qkey")
+    positions = srch.distinct_positions(dq)
+    exp = cut(srch.expand_tokens(positions, idx.terms))
+    pos_exp = cut(srch.position_expansions(positions, exp))
+    scored = srch.score_matches(pos_exp, idx.postings, idx.n_docs, idx.avg_len)
+    if size is not None:
+        scored = srch.top_hits(scored, size=size)
+    return qmap.join(cut(scored), "qkey").drop("qkey")
 
 
 def match_all_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -98,10 +107,9 @@ def score_bm25(spark: SparkSession, root: str) -> DataFrame:
     return _scored(spark, root).select("query_id", "doc_id", "score")
 
 
-def top_hits(spark: SparkSession, root: str) -> DataFrame:
+def top_hits(spark: SparkSession, root: str, size: int = 10) -> DataFrame:
     """The ten best documents of every query, ranked."""
-    return srch.top_hits(_scored(spark, root), key="query_id").select(
-        "query_id", "rank", "doc_id", "score")
+    return _scored(spark, root, size).select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
 def snippets(spark: SparkSession, root: str) -> DataFrame:
