@@ -68,3 +68,21 @@ def test_rejects(spark):
     ], OUTCOMES)
     got = {r.response_id: r.reason for r in D.split_rejects(D.build_documents(outcomes)).collect()}
     assert got == {1: "null_content", 2: "blank_canonical", 3: None}
+
+
+def test_upsert_is_idempotent_and_order_free(spark, data_dir):
+    import os
+    from fathom.operators import frontier as fr
+    from fathom.plans import crawl
+    from fathom.sources import tables
+    root = os.path.join(data_dir, "sf0.001")
+    sites = fr.load_sites(tables.sites_raw(spark, root))
+    out = crawl.capture_outcomes(sites, tables.frontier(spark, root), tables.captures(spark, root))
+    accepted = D.split_rejects(D.build_documents(out)).where("accepted")
+    existing = tables.documents(spark, root)
+    once = D.upsert_documents(existing, accepted)
+    twice = D.upsert_documents(once, accepted)
+    shuffled = D.upsert_documents(existing, accepted.repartition(5).orderBy(F.rand(seed=1)))
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+    assert once.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(once).count() == 0
+    assert once.select("doc_id").distinct().count() == once.count()

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fathom.functions.fuzzy import deletion_variants, py_osa_distance
 from fathom.operators import search as srch
@@ -159,3 +160,10 @@ def test_expansion_strategies_equal_brute_force(spark, data_dir, tmp_path):
             got.setdefault(r.token, {})[r.term] = (r.edits, round(r.weight, 9))
         want = brute_expansions(batch, vocab)
         assert {t: v for t, v in want.items() if v} == got
+
+
+def test_results_do_not_depend_on_partitioning(spark, index, queries):
+    base = sorted(map(tuple, index_store.search_index(queries, index).collect()))
+    for parts in (1, 7):
+        shuffled = queries.repartition(parts).orderBy(F.rand(seed=parts))
+        assert sorted(map(tuple, index_store.search_index(shuffled, index).collect())) == base
