@@ -479,3 +479,9 @@ def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     changed, deleted = index_store.changes_between(tables.documents(spark, root), snap)
     new = index_store.refresh_index(spark, old, changed, deleted, work_dir(spark, "search-index"))
     return index_store.postings_sorted(new.postings)
+
+
+def stale_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Indexed documents whose URL's latest later visit failed or was not indexable."""
+    docs_now = docs_op.live(store.read_table(spark, _updated_docs(spark, root), "documents"))
+    return docs_op.stale_documents(docs_now, _all_outcomes(spark, root))

@@ -142,3 +142,22 @@ def update_documents(existing: DataFrame, outcomes: DataFrame) -> tuple[DataFram
                                                      "source_url")
     resolved = drop_aliases(existing, accepted, outcomes)
     return clean_where_missing(resolved), rejected
+
+
+def stale_documents(docs: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Documents still searchable although the latest visit of their URL, after they were
+    indexed, failed or found the page not indexable: (doc_id, canonical_url, last_scraped,
+    outcome, status, checked_at). Documents are only replaced or alias-deleted, so such
+    pages stay in the index until a later successful visit; this lists them.
+
+    The latest outcome per URL is reduced with a partial aggregate before the join,
+    so a URL visited many times adds one row per task to the shuffle."""
+    latest = (outcomes.where(F.col("outcome").isin("scraped", "unchanged", "no_index", "failed", "error"))
+              .groupBy("norm_url").agg(F.max_by(F.struct("outcome", "status", "fetched_at"),
+                                                F.struct("fetched_at", "response_id")).alias("o")))
+    d = docs.select("doc_id", "canonical_url", "last_scraped",
+                    trim_ws(F.col("canonical_url")).alias("_url"))
+    j = d.join(latest, d["_url"] == latest["norm_url"])
+    return j.where(F.col("o.outcome").isin("failed", "no_index") & (F.col("o.fetched_at") > F.col("last_scraped"))) \
+        .select("doc_id", "canonical_url", "last_scraped", F.col("o.outcome").alias("outcome"),
+                F.col("o.status").alias("status"), F.col("o.fetched_at").alias("checked_at"))

@@ -86,3 +86,19 @@ def test_upsert_is_idempotent_and_order_free(spark, data_dir):
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     assert once.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(once).count() == 0
     assert once.select("doc_id").distinct().count() == once.count()
+
+
+def test_stale_documents(spark):
+    t0, t1, t2 = ts(2024, 1, 1), ts(2024, 1, 2), ts(2024, 1, 3)
+    docs = spark.createDataFrame([
+        ("a", "https://docs.test/a", t1), ("b", "https://docs.test/b ", t1), ("c", "https://docs.test/c", t1),
+        ("d", "https://docs.test/d", t1)], "doc_id string, canonical_url string, last_scraped timestamp")
+    outcomes = spark.createDataFrame([
+        (1, "https://docs.test/a", t2, "failed", 503),        # later failure: stale
+        (2, "https://docs.test/b", t2, "no_index", None),     # later noindex (padded canonical): stale
+        (3, "https://docs.test/c", t0, "failed", 500),        # failure before indexing: not stale
+        (4, "https://docs.test/d", t1, "failed", 500),
+        (5, "https://docs.test/d", t2, "scraped", 200),       # recovered: not stale
+    ], "response_id long, norm_url string, fetched_at timestamp, outcome string, status int")
+    got = {r.doc_id: (r.outcome, r.status, r.checked_at) for r in D.stale_documents(docs, outcomes).collect()}
+    assert got == {"a": ("failed", 503, t2), "b": ("no_index", None, t2)}
