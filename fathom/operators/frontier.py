@@ -279,3 +279,16 @@ UNION ALL SELECT 'frontier.key_unique',
                            WHERE site_id IS NOT NULL AND path IS NOT NULL))
   FROM scraped_urls
 """
+
+# The frontier as exported: what a lossless dump and restore must give back.
+FRONTIER_EXPORT_SQL = """
+SELECT url_id, site_id, path, etag, no_scrape_before, last_modified, last_check_time, last_scrape_status, lock
+FROM scraped_urls
+"""
+
+# The frontier left after deleting the three sites with the smallest ids (and their URLs).
+REMOVE_SMALLEST_SITES_SQL = """
+SELECT url_id, site_id, path FROM scraped_urls
+WHERE site_id IS NULL OR site_id NOT IN (
+  SELECT site_id FROM url_bases WHERE site_id IS NOT NULL ORDER BY site_id LIMIT 3)
+"""
