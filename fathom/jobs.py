@@ -53,7 +53,10 @@ def index_stats(spark: SparkSession, root: str) -> DataFrame:
     return ix.index_stats(cut(build_postings(spark, root)))
 
 
-def _index(spark: SparkSession, root: str) -> index_store.SearchIndex:
+def _index(spark: SparkSession, root: str, index_path: str | None = None) -> index_store.SearchIndex:
+    """The published index at `index_path` when given, else a fresh index of the collection."""
+    if index_path is not None:
+        return index_store.open_index(spark, index_path)
     return index_store.build_search_index(spark, tables.documents(spark, root),
                                           work_dir(spark, "search-index"))
 
@@ -119,19 +122,21 @@ def snippets(spark: SparkSession, root: str) -> DataFrame:
     return hits.select("query_id", "rank", "snippet")
 
 
-def search(spark: SparkSession, root: str) -> DataFrame:
-    """Ten best documents per logged query, typo-tolerant and all-terms, with snippets."""
-    return index_store.search_index(tables.queries(spark, root), _index(spark, root))
+def search(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
+    """Ten best documents per logged query, typo-tolerant and all-terms, with snippets.
+    Pass `index_path` to search a published index instead of building one."""
+    return index_store.search_index(tables.queries(spark, root), _index(spark, root, index_path))
 
 
-def search_exact(spark: SparkSession, root: str) -> DataFrame:
+def search_exact(spark: SparkSession, root: str, index_path: str | None = None) -> DataFrame:
     """The batch search with typo tolerance off."""
-    return index_store.search_index(tables.queries(spark, root), _index(spark, root), fuzzy=False)
+    return index_store.search_index(tables.queries(spark, root), _index(spark, root, index_path), fuzzy=False)
 
 
-def search_page(spark: SparkSession, root: str, page: int = 2, size: int = 10) -> DataFrame:
+def search_page(spark: SparkSession, root: str, page: int = 2, size: int = 10,
+                index_path: str | None = None) -> DataFrame:
     """Results ranked (page-1)*size+1 .. page*size of every logged query."""
-    return index_store.search_index(tables.queries(spark, root), _index(spark, root),
+    return index_store.search_index(tables.queries(spark, root), _index(spark, root, index_path),
                                     size=size, offset=(page - 1) * size)
 
 
