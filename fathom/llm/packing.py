@@ -50,7 +50,10 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, text.split()))
 
 
-load_encoder = lru_cache(maxsize=1)(WordEncoder)
+@lru_cache(maxsize=1)
+def load_encoder(path: str) -> WordEncoder:
+    """The encoder of a tokenizer file, kept by the process for its next task."""
+    return WordEncoder(path)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep=("doc_id",)) -> DataFrame:
