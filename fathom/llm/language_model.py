@@ -1,8 +1,8 @@
 """Language-model scores by a hashed maximum-entropy model.
 
 The probability of a word is that of its class times that of the word within the class, both
-softmaxes over sums of feature weights. Features are the words at distances 1 to 4 (skips) and the
-pair of the last two words, hashed into fixed tables. The most frequent words have classes of their
+softmaxes over sums of feature weights. Features are the last word, the one
+before it (a skip) and the pair of both, hashed into fixed tables. The most frequent words have classes of their
 own; all others share class 0, inside which a word has its smoothed share of the training tokens,
 so the probabilities of all known words and one unknown word add up to 1.
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from fathom.llm.batches import map_texts, read_documents, saved
 
 CLASSES, CLASS_WORDS = 16, 32          # class 0 holds all words but the (CLASSES - 1) * CLASS_WORDS most frequent
-HISTORY = 4
+BEFORE = CLASSES * CLASS_WORDS         # stands for the words before a text
 CLASS_ROWS, WORD_ROWS = 1 << 12, 1 << 14
 MAX_COMMON = 300_000                   # words whose counts every task may hold
 ROUNDS = 2
-BATCH_TOKENS = 16_384
-RATE = 0.1
+BATCH_TOKENS = 32_768
+RATE = 0.2
 SMOOTHING = 0.1
 CHUNKS = 16                            # parts in which weights travel
 
@@ -56,6 +56,11 @@ class Vocabulary:
     distinct: int
     least: int          # words with at least this count are common
 
+    def frequent(self) -> "Vocabulary":
+        """The words with numbers alone."""
+        used = self.numbers > 0
+        return replace(self, words=self.words[used], counts=self.counts[used], numbers=self.numbers[used])
+
     def look_up(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(count, number) of each word, 0 for words that are not common."""
         if not len(self.words):
@@ -73,34 +78,43 @@ class Model:
     classes: np.ndarray
     words: np.ndarray
 
-    def features(self, numbers: np.ndarray) -> np.ndarray:
-        """Hashed features of every token of one text."""
-        padded = np.concatenate([np.full(HISTORY, CLASSES * CLASS_WORDS, np.int64), numbers])
-        back = [padded[HISTORY - d:len(padded) - d] for d in range(1, HISTORY + 1)]
-        codes = [b * HISTORY + d for d, b in enumerate(back)] + [(back[0] * 1031 + back[1] + 1) << 12]
-        mixed = np.stack(codes, 1).astype(np.uint32) * np.uint32(0x9E3779B1)
-        return (mixed ^ (mixed >> np.uint32(15))).astype(np.int64) & 0x3FFFFFFF
-
-    def softmaxes(self, f: np.ndarray, numbers: np.ndarray):
-        """Rows used and probabilities: of the classes for all tokens, of the words in the
-        right class for the tokens of frequent words."""
+    def predict(self, numbers: np.ndarray, history: np.ndarray):
+        """Both softmaxes for the histories that occur, each computed once: for the classes and,
+        for tokens of frequent words, for the words of their class. Each comes as (feature rows,
+        probabilities, place of each token in them, its outcome)."""
+        seen, place = np.unique(history, return_inverse=True)
         kind = (numbers + CLASS_WORDS - 1) // CLASS_WORDS
-        rows = f % CLASS_ROWS
+        rows = _features(seen) % CLASS_ROWS
+        yield rows, _softmax(self.classes[rows].sum(1) + self.class_bias), place, kind
         frequent = np.flatnonzero(kind)
-        word_rows = (f[frequent] + kind[frequent, None] * 7919) % WORD_ROWS
-        return (kind, rows, _softmax(self.classes[rows].sum(1) + self.class_bias), frequent, word_rows,
-                _softmax(self.words[word_rows].sum(1) + self.word_bias[kind[frequent]]))
-
-    def log10(self, numbers: np.ndarray) -> float:
-        """Logarithm of the probability of a text, without the shares inside class 0."""
-        total = 0.0
-        f = self.features(numbers)
-        for at in range(0, len(numbers), BATCH_TOKENS):
-            part = numbers[at:at + BATCH_TOKENS]
-            kind, _, p, frequent, _, q = self.softmaxes(f[at:at + BATCH_TOKENS], part)
-            total += np.log10(p[np.arange(len(part)), kind]).sum(dtype=float)
-            total += np.log10(q[np.arange(len(frequent)), (part[frequent] - 1) % CLASS_WORDS]).sum(dtype=float)
-        return float(total)
+        pairs, place = np.unique(place[frequent] * CLASSES + kind[frequent], return_inverse=True)
+        kind = pairs % CLASSES
+        rows = (_features(seen[pairs // CLASSES]) + kind[:, None] * 7919) % WORD_ROWS
+        yield (rows, _softmax(self.words[rows].sum(1) + self.word_bias[kind]), place,
+               (numbers[frequent] - 1) % CLASS_WORDS)
+
+    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Logarithm of the probability of each text, without the shares inside class 0."""
+        numbers, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), list(map(len, texts)))
+        total = np.zeros(len(texts))
+        parts = self.predict(numbers, histories(texts))
+        for of, (_, p, place, outcome) in zip((text, text[numbers > 0]), parts, strict=True):
+            total += np.bincount(of, np.log10(p)[place, outcome], len(texts))
+        return total
+
+
+def histories(texts: list[np.ndarray]) -> np.ndarray:
+    """The numbers of the two words before each token, as one code; a mark stands before a text."""
+    start = np.array([BEFORE, BEFORE])
+    padded = [np.concatenate([start, t]) for t in texts]
+    return np.concatenate([p[1:-1] * (BEFORE + 1) + p[:-2] for p in padded])
+
+
+def _features(history: np.ndarray) -> np.ndarray:
+    """Hashed features of histories: the last word, the one before (a skip), and both."""
+    last, skipped = np.divmod(history, BEFORE + 1)
+    codes = np.stack([last * 4, skipped * 4 + 1, history * 4 + 2], 1).astype(np.uint32) * np.uint32(0x9E3779B1)
+    return (codes ^ (codes >> np.uint32(15))).astype(np.int64)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -109,7 +123,7 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _descend(weights: np.ndarray, speed: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
-    """One adaptive gradient step; each token's error goes to all rows of its features."""
+    """One adaptive gradient step; each history's error goes to all rows of its features."""
     flat = rows.ravel()
     order = np.argsort(flat, kind="stable")
     ordered = flat[order]
@@ -122,22 +136,16 @@ def _descend(weights: np.ndarray, speed: np.ndarray, rows: np.ndarray, error: np
 
 def learn(model: Model, texts) -> int:
     """Follow the gradient over word numbers of texts, in place; returns the number of tokens."""
-    speeds, tokens = (np.zeros_like(model.classes), np.zeros_like(model.words)), 0
-    held: list[np.ndarray] = []
+    tables = [(w, np.zeros_like(w)) for w in (model.classes, model.words)]
+    held, size, tokens = [], 0, 0
 
     def step():
-        numbers, f = np.concatenate(held), np.concatenate([model.features(n) for n in held])
-        for at in range(0, len(numbers), BATCH_TOKENS):
-            part = numbers[at:at + BATCH_TOKENS]
-            kind, rows, p, frequent, word_rows, q = model.softmaxes(f[at:at + BATCH_TOKENS], part)
-            p, q = -p, -q
-            p[np.arange(len(part)), kind] += 1
-            q[np.arange(len(frequent)), (part[frequent] - 1) % CLASS_WORDS] += 1
-            _descend(model.classes, speeds[0], rows, p)
-            if len(frequent):
-                _descend(model.words, speeds[1], word_rows, q)
-
-    size = 0
+        for (weights, speed), (rows, p, place, outcome) in zip(
+                tables, model.predict(np.concatenate(held), histories(held)), strict=True):
+            if len(place):
+                n = np.bincount(place * p.shape[1] + outcome, minlength=p.size).reshape(p.shape)
+                _descend(weights, speed, rows, (n - n.sum(1, keepdims=True) * p).astype(np.float32))
+
     for numbers in texts:
         held.append(numbers)
         size += len(numbers)
@@ -206,7 +214,7 @@ def train(docs: DataFrame, v: Vocabulary) -> Model:
     model, spark = new_model(v), docs.sparkSession
     schema = "chunk int, part int, tokens long, weights binary"
     for turn in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((model, v))
+        shared = spark.sparkContext.broadcast((model, v.frequent()))
 
         def run(batches, shared=shared):
             start, words = shared.value
@@ -248,16 +256,15 @@ def score_texts(docs: DataFrame, training: DataFrame, keep=("doc_id",)) -> DataF
         model, words = shared.value
 
         def compute(texts):
-            out = {c: [] for c in ("n_tokens", "n_common", "n_rest", "log_common", "log_rest", "log_model", "rare")}
-            for text in texts:
-                h = word_hashes(text)
-                n, numbers = words.look_up(h)
-                logs = np.log10(n + SMOOTHING) * (n > 0)
-                row = (len(h), int((n > 0).sum()), int((numbers == 0).sum()), float(logs.sum()),
-                       float(logs[numbers == 0].sum()), model.log10(numbers), h[n == 0])
-                for column, value in zip(out.values(), row, strict=True):
-                    column.append(value)
-            return out
+            hashes = [word_hashes(t) for t in texts]
+            found = [words.look_up(h) for h in hashes]
+            rows = []
+            for h, (n, numbers) in zip(hashes, found, strict=True):
+                logs, rest = np.log10(n + SMOOTHING) * (n > 0), numbers == 0
+                rows.append((len(h), (n > 0).sum(), rest.sum(), logs.sum(), logs[rest].sum(), h[n == 0]))
+            columns = zip(*rows, strict=True)
+            return dict(zip(("n_tokens", "n_common", "n_rest", "log_common", "log_rest", "rare"), columns,
+                            strict=True)) | {"log_model": model.log10([numbers for _, numbers in found])}
         return compute
 
     scored = saved(map_texts(docs, make, "n_tokens long, n_common long, n_rest long, log_common double, "
