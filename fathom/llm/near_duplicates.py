@@ -3,11 +3,14 @@
 A document is its set of word shingles. Each register keeps the smallest of the exponentially
 distributed hash values of the set, truncated to exponentially spaced steps, so registers of equal
 documents agree and those of similar ones mostly do. Registers are taken in bands; documents that
-agree in a band are candidates. For candidates the similarity is first estimated from all registers
-jointly by maximum likelihood and, unless that is hopeless, confirmed on the full sets.
-
-Equal sets are collapsed first. Within a bucket no all-pairs list is made: all members are compared
-with one centre; only while members still belong to different components do further centres follow.
+agree in a band are candidates, and their similarity is estimated from all registers jointly by
+maximum likelihood. Links are confirmed on the full sets.
+
+Equal sets are collapsed first, and no list of all pairs of a group is made. In a bucket, members
+are compared with a centre. By the triangle inequality, two linked documents lie at most 0.2 apart
+as seen from it, so those near the centre form its family and need no other centre. In a family,
+each document is confirmed against the one with the smallest id; only documents that are not linked
+to it meet the others, in blocks whose links are reduced to a spanning forest before they leave the task.
 """
 
 from __future__ import annotations
@@ -26,11 +29,13 @@ from fathom.llm.components import connected_components
 BANDS, ROWS = 32, 4
 BASE = 1.02                # ratio between neighbouring register steps
 TOP = (1 << 15) - 1        # largest register value
-# A pair whose estimated similarity lies this far below the threshold is not confirmed; the
-# estimate from 128 registers has a standard error of about 0.04.
-MARGIN = 0.3
-# Centres a bucket gets in its first round and the growth per round.
-MORE_CENTRES = 8
+# Estimated similarity to a centre from which a document belongs to its family, and from which
+# everything it can be linked with does too. They differ by the 0.2 that links may bridge and by
+# over three standard errors of the estimate.
+IN_FAMILY, ONLY_FAMILY = 0.25, 0.58
+MORE_CENTRES = 8           # growth of a bucket's centres per round
+BLOCK = 64                 # sets compared at once
+FAMILY_PART = 2048         # documents of a family that one task compares with the others
 
 _SEED = np.random.default_rng(20240229)
 _FACTORS = _SEED.integers(0, 1 << 31, BANDS * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -136,16 +141,109 @@ def _filter_pairs(pairs: DataFrame, sets: DataFrame, column: str, good) -> DataF
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets have a similarity of at least `percent` hundredths."""
-    def hopeful(a, b, n_a, n_b):
-        regs = [np.frombuffer(b"".join(x), np.int16).reshape(len(x), -1) for x in (a, b)]
-        return estimate(*regs, n_a, n_b) >= percent / 100 - MARGIN
-
     def similar(a, b, n_a, n_b):
         shared = np.array([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), True))
                            for x, y in zip(a, b, strict=True)], np.int64)
         return 100 * shared >= percent * (n_a + n_b - shared)
+    return _filter_pairs(pairs, sets, "shingles", similar)
+
+
+def find_families(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """(set_id, family) of all sets that have something in common with another one; linked sets
+    are in the same family. `members` holds (bucket, set_id, doc_id)."""
+    near, far = [], members
+    centres_each = 1
+    while True:
+        several = far.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+        slot = F.pmod("set_id", F.lit(centres_each))
+        centres = saved(far.join(several, "bucket").groupBy("bucket", slot.alias("slot")).agg(
+            F.min_by("set_id", F.struct("doc_id", "set_id")).alias("centre")).select("bucket", "centre"), "centres")
+        if centres.isEmpty():
+            break
+        pairs = (far.join(centres, "bucket").where("set_id != centre")
+                 .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
+
+        def at_least(least):
+            def good(a, b, n_a, n_b):
+                regs = [np.frombuffer(b"".join(x), np.int16).reshape(len(x), -1) for x in (a, b)]
+                return estimate(*regs, n_a, n_b) >= least
+            return good
+
+        related = saved(_filter_pairs(pairs, sets, "registers", at_least(IN_FAMILY)), "related")
+        near.append(related)
+        # Centres have met their whole bucket; sets close to one leave with it.
+        close = _filter_pairs(related, sets, "registers", at_least(ONLY_FAMILY))
+        gone = (centres.toDF("bucket", "a").join(close, "a").select("bucket", F.col("b").alias("set_id"))
+                .union(centres.toDF("bucket", "set_id"))).distinct()
+        far = saved(far.join(several, "bucket", "left_semi").join(gone, ["bucket", "set_id"], "left_anti"), "members")
+        centres_each *= MORE_CENTRES
+    edges = near[0] if near else members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    for more in near[1:]:
+        edges = edges.union(more)
+    return connected_components(edges).toDF("set_id", "family")
+
+
+def link_blocks(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which sets of `a` (rows) and `b` (columns) reach the similarity."""
+    sizes = [np.array(list(map(len, x)), np.int64) for x in (a, b)]
+    _, column = np.unique(np.concatenate([*a, *b]), return_inverse=True)
+    row = np.repeat(np.arange(len(a) + len(b)), np.concatenate(sizes))
+    order, shared = np.argsort(column, kind="stable"), np.zeros((len(a), len(b)), np.float32)
+    column, row = column[order], row[order]
+    for start in range(0, int(column[-1]) + 1, 8192):
+        at, end = np.searchsorted(column, (start, start + 8192))
+        has = np.zeros((len(a) + len(b), 8192), np.float32)
+        has[row[at:end], column[at:end] - start] = 1
+        shared += has[:len(a)] @ has[len(a):].T
+    return 100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)
+
+
+def spanning_links(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect what `linked` connects, one per set and component."""
+    top = np.arange(len(a))
+    while True:
+        side = np.where(linked, top[:, None], len(a)).min(0, initial=len(a))
+        new = np.minimum(top, np.where(linked, side, len(a)).min(1, initial=len(a)))
+        if (new == top).all():
+            break
+        top = new
+    return ([(a[i], a[t]) for i, t in enumerate(top) if i != t]
+            + [(b[j], a[t]) for j, t in enumerate(side) if t < len(a)])
+
+
+def link_within_families(families: DataFrame, sets: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all linked sets; `first` gives each set's smallest doc_id."""
+    known = families.join(first, "set_id")
+    centres = known.groupBy("family").agg(F.min_by("set_id", F.struct("doc_id", "set_id")).alias("centre"),
+                                          F.count("*").alias("size"))
+    placed = saved(known.join(centres, "family").select("set_id", "family", "centre", "size"), "families")
+    links = saved(confirm_pairs(placed.where("set_id != centre").select(
+        F.col("centre").alias("a"), F.col("set_id").alias("b")), sets, percent), "links")
+
+    alone = placed.where("set_id != centre").join(links.select(F.col("b").alias("set_id")), "set_id", "left_anti")
+    open_ = alone.select("family").distinct()
+    part = F.ceil(F.col("size") / FAMILY_PART)
+    block = F.pmod(F.hash("set_id"), F.ceil(F.col("size") / BLOCK).cast("int"))
+
+    def blocks(rows, part_of):
+        data = rows.join(sets.select("set_id", "shingles"), "set_id")
+        return (data.withColumn("part", part_of).groupBy("family", "part", block.alias("block"))
+                .agg(F.collect_list(F.struct("set_id", "shingles")).alias("sets")).drop("block"))
+
+    asking = blocks(alone, F.pmod(F.xxhash64("set_id"), part))
+    asked = blocks(placed.join(open_, "family", "left_semi"), F.explode(F.sequence(F.lit(0).cast("long"), part - 1)))
+    meeting = asking.join(asked.withColumnRenamed("sets", "others"), ["family", "part"]).select("sets", "others")
 
-    return _filter_pairs(_filter_pairs(pairs, sets, "registers", hopeful), sets, "shingles", similar)
+    def run(batches):
+        for batch in batches:
+            for i in range(batch.num_rows):
+                (ids_a, a), (ids_b, b) = (
+                    (np.array([x["set_id"] for x in side]), [np.frombuffer(x["shingles"], np.uint64) for x in side])
+                    for side in (batch.column(0)[i].as_py(), batch.column(1)[i].as_py()))
+                found = spanning_links(link_blocks(a, b, percent), ids_a, ids_b)
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)],
+                                                 names=["a", "b"])
+    return links.union(meeting.mapInArrow(run, "a long, b long"))
 
 
 def link_sets(docs: DataFrame, sketched: DataFrame, words_each: int, percent: int) -> DataFrame:
@@ -153,36 +251,14 @@ def link_sets(docs: DataFrame, sketched: DataFrame, words_each: int, percent: in
     distinct = (sketched.where("set_id is not null").groupBy("set_id")
                 .agg(F.min("doc_id").alias("doc_id"), F.first("buckets").alias("buckets")))
     entries = distinct.select("set_id", "doc_id", F.explode("buckets").alias("bucket"))
-    crowded = (entries.groupBy("bucket").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-               .where("low < high").select("bucket"))
+    crowded = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = saved(entries.join(crowded, "bucket"), "members")
+    first = members.select("set_id", "doc_id").distinct()
     wanted = members.select(F.col("doc_id").alias("wanted")).distinct()
     sets = saved(full_sets(docs.select("doc_id", "text").join(
         wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi"), words_each), "sets")
-
-    members = members.withColumn("component", F.col("set_id"))
-    edges, labels, centres_each = None, None, 1
-    while True:
-        # A bucket is settled once its members all belong to one component.
-        open_ = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low < high").select("bucket"))
-        slot = F.pmod("set_id", F.lit(centres_each))
-        centres = saved(members.join(open_, "bucket").groupBy("bucket", slot.alias("slot")).agg(
-            F.min_by(F.struct("set_id", "component"), F.struct("doc_id", "set_id")).alias("centre")), "centres")
-        pairs = (members.join(centres, "bucket").where("component != centre.component")
-                 .select(F.col("centre.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
-        found = saved(confirm_pairs(pairs, sets, percent), "links")
-        edges = found if edges is None else edges.union(found)
-        labels = connected_components(edges)
-        # Centres have met every member of their bucket and retire.
-        used = centres.select("bucket", F.col("centre.set_id").alias("set_id"))
-        members = saved(members.drop("component").join(centres.select("bucket").distinct(), "bucket", "left_semi")
-                        .join(used, ["bucket", "set_id"], "left_anti")
-                        .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-                        .withColumn("component", F.coalesce("component", "set_id")), "members")
-        if members.isEmpty():
-            return labels.withColumnRenamed("node", "set_id")
-        centres_each *= MORE_CENTRES
+    links = saved(link_within_families(find_families(members, sets), sets, first, percent), "links")
+    return connected_components(links).toDF("set_id", "component")
 
 
 def near_duplicate_groups(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
