@@ -32,10 +32,10 @@ TOP = (1 << 15) - 1        # largest register value
 # Estimated similarity to a centre from which a document belongs to its family, and from which
 # everything it can be linked with does too. They differ by the 0.2 that links may bridge and by
 # over three standard errors of the estimate.
-IN_FAMILY, ONLY_FAMILY = 0.25, 0.58
+IN_FAMILY, ONLY_FAMILY = 0.15, 0.48
 MORE_CENTRES = 8           # growth of a bucket's centres per round
-BLOCK = 64                 # sets compared at once
-FAMILY_PART = 2048         # documents of a family that one task compares with the others
+BLOCK = 128                # sets compared at once
+FAMILY_PART = 512          # documents of a family that one task compares with the others
 
 _SEED = np.random.default_rng(20240229)
 _FACTORS = _SEED.integers(0, 1 << 31, BANDS * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -122,9 +122,9 @@ def full_sets(docs: DataFrame, words_each: int) -> DataFrame:
             .dropDuplicates(["set_id"]))
 
 
-def _filter_pairs(pairs: DataFrame, sets: DataFrame, column: str, good) -> DataFrame:
-    """The pairs (a, b) for which `good` holds for `column` and the set sizes. Members are
-    fetched first and centres last, as few centres serve many members."""
+def _measure_pairs(pairs: DataFrame, sets: DataFrame, column: str, measure) -> DataFrame:
+    """The pairs (a, b) with `likeness`, which `measure` finds from `column` and the set sizes.
+    Members (b) are fetched first and centres (a) last, as few centres serve many members."""
     side = sets.select("set_id", column, (F.length("shingles") / 8).cast("long").alias("n"))
     wide = (pairs.join(side.toDF("b", "data_b", "n_b"), "b").join(side.toDF("a", "data_a", "n_a"), "a")
             .select("a", "b", "data_a", "data_b", "n_a", "n_b"))
@@ -133,10 +133,18 @@ def _filter_pairs(pairs: DataFrame, sets: DataFrame, column: str, good) -> DataF
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                keep = good(*(part.column(i).to_pylist() for i in (2, 3)),
-                            *(part.column(i).to_numpy() for i in (4, 5)))
-                yield part.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-    return wide.mapInArrow(run, "a long, b long")
+                found = measure(*(part.column(i).to_pylist() for i in (2, 3)),
+                                *(part.column(i).to_numpy() for i in (4, 5)))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(found, pa.float64())],
+                                                 names=["a", "b", "likeness"])
+    return wide.mapInArrow(run, "a long, b long, likeness double")
+
+
+def estimate_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs with their estimated similarity."""
+    def measure(a, b, n_a, n_b):
+        return estimate(*(np.frombuffer(b"".join(x), np.int16).reshape(len(x), -1) for x in (a, b)), n_a, n_b)
+    return _measure_pairs(pairs, sets, "registers", measure)
 
 
 def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -144,41 +152,30 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def similar(a, b, n_a, n_b):
         shared = np.array([len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), True))
                            for x, y in zip(a, b, strict=True)], np.int64)
-        return 100 * shared >= percent * (n_a + n_b - shared)
-    return _filter_pairs(pairs, sets, "shingles", similar)
+        return (100 * shared >= percent * (n_a + n_b - shared)).astype(float)
+    return _measure_pairs(pairs, sets, "shingles", similar).where("likeness = 1").select("a", "b")
 
 
 def find_families(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(set_id, family) of all sets that have something in common with another one; linked sets
     are in the same family. `members` holds (bucket, set_id, doc_id)."""
-    near, far = [], members
-    centres_each = 1
-    while True:
-        several = far.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    near, far, centres_each = [], members, 1
+    while not far.isEmpty():
         slot = F.pmod("set_id", F.lit(centres_each))
-        centres = saved(far.join(several, "bucket").groupBy("bucket", slot.alias("slot")).agg(
+        centres = saved(far.groupBy("bucket", slot.alias("slot")).agg(
             F.min_by("set_id", F.struct("doc_id", "set_id")).alias("centre")).select("bucket", "centre"), "centres")
-        if centres.isEmpty():
-            break
         pairs = (far.join(centres, "bucket").where("set_id != centre")
                  .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
-
-        def at_least(least):
-            def good(a, b, n_a, n_b):
-                regs = [np.frombuffer(b"".join(x), np.int16).reshape(len(x), -1) for x in (a, b)]
-                return estimate(*regs, n_a, n_b) >= least
-            return good
-
-        related = saved(_filter_pairs(pairs, sets, "registers", at_least(IN_FAMILY)), "related")
-        near.append(related)
+        measured = saved(estimate_pairs(pairs, sets).where(F.col("likeness") >= IN_FAMILY), "related")
+        near.append(measured.select("a", "b"))
         # Centres have met their whole bucket; sets close to one leave with it.
-        close = _filter_pairs(related, sets, "registers", at_least(ONLY_FAMILY))
+        close = measured.where(F.col("likeness") >= ONLY_FAMILY)
         gone = (centres.toDF("bucket", "a").join(close, "a").select("bucket", F.col("b").alias("set_id"))
                 .union(centres.toDF("bucket", "set_id"))).distinct()
-        far = saved(far.join(several, "bucket", "left_semi").join(gone, ["bucket", "set_id"], "left_anti"), "members")
+        far = saved(far.join(gone, ["bucket", "set_id"], "left_anti"), "members")
         centres_each *= MORE_CENTRES
-    edges = near[0] if near else members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    for more in near[1:]:
+    edges = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
+    for more in near:
         edges = edges.union(more)
     return connected_components(edges).toDF("set_id", "family")
 
