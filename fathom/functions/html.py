@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 
 VOID = frozenset("area base basefont bgsound br col command embed frame hr image img input isindex "
                  "keygen link meta param source track wbr".split())
@@ -30,11 +31,13 @@ IMPLIED_CLOSE.update({
     "dt": frozenset(("dt", "dd")),
     "dd": frozenset(("dt", "dd")),
     "tr": frozenset(("tr", "th", "td")),
-    "th": frozenset(("th",)),
-    "td": frozenset(("thead", "th", "td")),
+    "th": frozenset(("th", "td")),
+    "td": frozenset(("th", "td")),
+    "tbody": frozenset(("thead", "tbody", "tr", "th", "td")),
+    "tfoot": frozenset(("thead", "tbody", "tr", "th", "td")),
     "option": frozenset(("option",)),
     "optgroup": frozenset(("optgroup", "option")),
-    "body": frozenset(("head", "link", "script")),
+    "body": frozenset(("head",)),
 })
 
 _START = re.compile(r"<([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
@@ -98,12 +101,14 @@ def read_page(page: str) -> PageFacts:
     stack: list[list] = []        # [name, start offset, role-of-candidate or None]
     meta_seen = {"title": False, "description": False, "robots": False}
     found = {"main": None, "role_main": None, "body": None}   # [start, end] when found
+    open_names = Counter()        # elements on the stack by name: most stray end tags need no search
     seen_hrefs = set()
     n = len(page)
     pos = 0
 
     def close_top(end: int):
         el = stack.pop()
+        open_names[el[0]] -= 1
         if el[2] is not None:
             found[el[2]][1] = end
 
@@ -139,7 +144,7 @@ def read_page(page: str) -> PageFacts:
                 pos = e + 1
                 continue
             name = m.group(1).lower()
-            for k in range(len(stack) - 1, -1, -1):
+            for k in range(len(stack) - 1 if open_names[name] else -1, -1, -1):
                 if stack[k][0] == name:
                     while len(stack) > k + 1:
                         close_top(lt)
@@ -195,6 +200,7 @@ def read_page(page: str) -> PageFacts:
                     found[role][1] = pos
                 continue
             stack.append([name, lt, role])
+            open_names[name] += 1
             if name in RAW_TEXT or name in ESCAPABLE_RAW_TEXT:
                 body_end, after = _raw_text_end(page, pos, name)
                 if name in ESCAPABLE_RAW_TEXT:

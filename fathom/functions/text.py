@@ -43,21 +43,23 @@ INLINE_TAGS = ("a", "abbr", "b", "code", "em", "i", "kbd", "mark", "q", "s", "sm
 
 _COMMENT = r"<!--.*?(?:-->|\Z)"
 _RAW_TEXT = r"<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-_INLINE_TAG = r"</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])[^>]*>"
-_OTHER_TAG = r"</?[A-Za-z][^>]*>|<![^>]*>|<\?[^>]*>"
+# A tag ends at the first '>' outside a quoted attribute value, or at any if a quote stays open.
+_REST_OF_TAG = r"""(?:[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+|[^>]*)>"""
+_INLINE_TAG = r"</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])" + _REST_OF_TAG
+_OTHER_TAG = r"</?[A-Za-z]" + _REST_OF_TAG + r"|<![^>]*>|<\?[^>]*>"
 
 # JVM flavour of the same rules (java.util.regex; (?is) = dot-all, case-insensitive).
-_JVM_COMMENT = r"(?s)<!--.*?(?:-->|\z)"
-_JVM_RAW_TEXT = r"(?is)<script\b[^>]*>.*?(?:</script\s*>|\z)|<style\b[^>]*>.*?(?:</style\s*>|\z)"
-_JVM_INLINE_TAG = r"(?i)</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])[^>]*>"
-_JVM_OTHER_TAG = r"</?[A-Za-z][^>]*>|<![^>]*>|<\?[^>]*>"
+# Comments and raw text in one pattern: whichever begins first hides the other.
+_JVM_HIDDEN = (r"(?is)<!--.*?(?:-->|\z)|<script\b[^>]*>.*?(?:</script\s*>|\z)"
+               r"|<style\b[^>]*>.*?(?:</style\s*>|\z)")
+_JVM_INLINE_TAG = r"(?i)</?(?:" + "|".join(INLINE_TAGS) + r")(?=[\s/>])" + _REST_OF_TAG
+_JVM_OTHER_TAG = r"</?[A-Za-z]" + _REST_OF_TAG + r"|<![^>]*>|<\?[^>]*>"
 
 
 def strip_markup(content: Column) -> Column:
     """Remove HTML markup on the JVM: comments and script/style text vanish, inline tags
     vanish without a break, every other tag becomes a newline. Entities stay encoded."""
-    out = F.regexp_replace(content, _JVM_COMMENT, "")
-    out = F.regexp_replace(out, _JVM_RAW_TEXT, "")
+    out = F.regexp_replace(content, _JVM_HIDDEN, "")
     out = F.regexp_replace(out, _JVM_INLINE_TAG, "")
     return F.regexp_replace(out, _JVM_OTHER_TAG, "\n")
 

@@ -9,6 +9,7 @@ percent-encoding of paths); it runs inside the page-parse pass on the executors.
 from __future__ import annotations
 
 import re
+from encodings.idna import nameprep
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -94,6 +95,9 @@ def _encode(s: str, escape: set) -> str:
     return "".join(out)
 
 
+_DEVIATIONS = re.compile("([ßς])")
+
+
 def _pct_decode(s: str) -> str:
     if "%" not in s:
         return s
@@ -110,6 +114,21 @@ def _pct_decode(s: str) -> str:
     return out.decode("utf-8", "replace")
 
 
+def _ascii_label(label: str) -> str:
+    """A host label in ASCII. The letters ß and ς keep their identity, unlike in the older
+    mapping that the standard library follows."""
+    if not _DEVIATIONS.search(label):
+        return label.encode("idna").decode("ascii") if label else ""
+    mapped = "".join(p if _DEVIATIONS.fullmatch(p) else nameprep(p) for p in _DEVIATIONS.split(label))
+    return "xn--" + mapped.encode("punycode").decode("ascii")
+
+
+def _slashes(s: str) -> str:
+    """Backslashes act as slashes before the query and fragment only."""
+    end = min((k for k in (s.find("?"), s.find("#")) if k >= 0), default=len(s))
+    return s[:end].replace("\\", "/") + s[end:]
+
+
 def _parse_host(raw: str) -> str | None:
     if raw.startswith("["):
         return raw.lower() if raw.endswith("]") else None
@@ -118,7 +137,7 @@ def _parse_host(raw: str) -> str | None:
         return None
     if any(ord(c) > 0x7F for c in host):
         try:
-            host = host.encode("idna").decode("ascii")
+            host = ".".join(map(_ascii_label, re.split("[.\u3002\uff0e\uff61]", host)))
         except UnicodeError:
             return None
     host = host.lower()
@@ -186,9 +205,9 @@ def _authority(scheme: str, rest: str) -> Url | None:
     elif hostpart and ":" in hostpart:
         return None
     if port_s:
-        if int(port_s) > 65535:
+        port = port_s.lstrip("0") or "0"
+        if len(port) > 5 or int(port) > 65535:
             return None
-        port = str(int(port_s))
         if DEFAULT_PORTS.get(scheme) == port:
             port = ""
     host = _parse_host(hostpart)
@@ -214,13 +233,13 @@ def resolve(href: str, base: Url | None) -> Url | None:
         scheme = m.group(1).lower()
         if scheme not in SPECIAL_SCHEMES or scheme == "file":
             return None
-        rest = s[m.end():].replace("\\", "/")
-        if base is not None and scheme == base.scheme and not rest.startswith("/"):
+        rest = _slashes(s[m.end():])
+        if base is not None and scheme == base.scheme and not rest.startswith("//"):
             return _relative(rest, base)
         return _authority(scheme, rest)
     if base is None:
         return None
-    return _relative(s.replace("\\", "/"), base)
+    return _relative(_slashes(s), base)
 
 
 def _relative(s: str, base: Url) -> Url | None:

@@ -192,13 +192,7 @@ def select_crawl_batch(spark: SparkSession, root: str, now=DEFAULT_NOW, n: int =
     """The next crawl batch, persisted with its parameters; a published batch with the
     same parameters is reused instead of drawing again."""
     batch_dir = batch_dir or work_dir(spark, "crawl-batch")
-    path = os.path.join(batch_dir, f"now={now.strftime('%Y%m%dT%H%M%S')}-n={n}-seed={seed}")
-    if not store.is_published(spark, path):
-        sites = _sites(spark, root)
-        drawn = fr.sample_by_site(_due_loaded(spark, root, now), n, seed)
-        store.write_tables(spark, path, {"batch": fr.resolve_targets(drawn, sites)},
-                           now=now.isoformat(), n=n, seed=seed)
-    return store.read_table(spark, path, "batch")
+    return crawl.persisted_batch(spark, _sites(spark, root), tables.frontier(spark, root), batch_dir, now, n, seed)
 
 
 def release_locks(spark: SparkSession, root: str) -> DataFrame:
@@ -249,8 +243,12 @@ def coverage_report(spark: SparkSession, root: str) -> DataFrame:
 # ----------------------------------------------------------------------- captures
 
 def validate_captures(spark: SparkSession, root: str) -> DataFrame:
-    """Validity and first broken rule of every captured exchange."""
-    return cap.validate_captures(tables.captures(spark, root))
+    """Validity and first broken rule of every captured exchange; publishes the valid
+    captures and, with their reason, the quarantined ones."""
+    captures = tables.captures(spark, root)
+    valid, bad = cap.split_valid(captures)
+    store.write_tables(spark, work_dir(spark, "validated"), {"captures": valid, "quarantine": bad})
+    return cap.validate_captures(captures)
 
 
 def dedupe_captures(spark: SparkSession, root: str) -> DataFrame:
@@ -463,7 +461,10 @@ def _updated_docs(spark, root):
     out = _all_outcomes(spark, root)
     sites = _sites(spark, root)
     new_docs, rejects = docs_op.update_documents(tables.documents(spark, root), out)
-    new_frontier = crawl.assign_url_ids(crawl.next_frontier(frontier, out, sites))
+    # A capture older than its URL's last visit may still bring a document but no visit.
+    checked = frontier.where("last_check_time is not null").select("url_id", F.col("last_check_time").alias("_last"))
+    timely = out.join(checked, "url_id", "left").where("_last is null or fetched_at >= _last").drop("_last")
+    new_frontier = crawl.assign_url_ids(crawl.next_frontier(frontier, timely, sites))
     path = crawl.publish_round(spark, work_dir(spark, "update-documents"), new_frontier, new_docs, rejects)
     return path
 

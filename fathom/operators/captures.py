@@ -21,7 +21,7 @@ DEFAULT_NOW = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
 CAPTURE_COLUMNS = ["response_id", "url", "fetched_at", "head_status", "head_headers", "get_status",
                    "get_headers", "body"]
 
-_GOOD_URL = r"(?s)^[Hh][Tt][Tt][Pp][Ss]?://[^/?#\s]+([/?#].*)?$"
+_GOOD_URL = r"(?s)^[Hh][Tt][Tt][Pp][Ss]?://(?:[^/?#\s@]*@)?[^/?#\s@:][^/?#\s]*([/?#].*)?$"
 
 
 def _status_ok(c):
@@ -135,7 +135,7 @@ VALIDATE_CAPTURES_SQL = r"""
 SELECT response_id, reason IS NULL AS valid, reason FROM (
   SELECT response_id, CASE
     WHEN url IS NULL OR regexp_replace(url, '^\s+|\s+$', '', 'g') = '' THEN 'missing_url'
-    WHEN NOT regexp_full_match(url, '(?s)[Hh][Tt][Tt][Pp][Ss]?://[^/?#\s]+([/?#].*)?') THEN 'bad_url'
+    WHEN NOT regexp_full_match(url, '(?s)[Hh][Tt][Tt][Pp][Ss]?://([^/?#\s@]*@)?[^/?#\s@:][^/?#\s]*([/?#].*)?') THEN 'bad_url'
     WHEN fetched_at IS NULL THEN 'missing_time'
     WHEN (head_status IS NOT NULL AND (head_status < 100 OR head_status > 599))
       OR (get_status IS NOT NULL AND (get_status < 100 OR get_status > 599)) THEN 'bad_status'

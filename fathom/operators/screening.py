@@ -82,10 +82,12 @@ def next_visit(fetched_at: Column, get_headers: Column, default_age: int = DEFAU
     Cache-Control, and a valid Expires date; candidates past year 9999 are ignored."""
     base = F.unix_micros(fetched_at)
     digits = F.regexp_extract(header(get_headers, "cache-control"), r"max-age=(\d+)", 1)
-    n = F.when(digits != "", digits.try_cast("decimal(38,0)"))
-    max_age_micros = base.cast("decimal(38,0)") + n * F.lit(1_000_000)
+    # Ages of more than twelve digits lie far past year 9999; they are dropped before any sum.
+    digits = F.regexp_replace(digits, r"^0+(?=\d)", "")
+    n = F.when(F.length(digits).between(1, 12), digits.try_cast("bigint"))
+    max_age_micros = base + n * F.lit(1_000_000)
     max_age = F.when(max_age_micros <= F.lit(MAX_MICROS),
-                     F.timestamp_micros(max_age_micros.cast("bigint")))
+                     F.timestamp_micros(max_age_micros))
     default = F.timestamp_micros(base + F.lit(default_age * 1_000_000))
     expires = parse_http_date(header(get_headers, "expires"))
     return F.greatest(default, max_age, expires)

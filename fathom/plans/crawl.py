@@ -101,10 +101,17 @@ def crawl_round(spark: SparkSession, sites: DataFrame, frontier: DataFrame, docu
     return publish_round(spark, path, new_frontier, new_docs, rejects, now=now.isoformat())
 
 
+def batch_path(path: str, now, n: int, seed: int) -> str:
+    """Folder of the batch with these parameters; times without a zone are UTC."""
+    utc = now.astimezone(dt.timezone.utc) if now.tzinfo else now
+    return os.path.join(path, f"now={utc.strftime('%Y%m%dT%H%M%S.%f')}-n={n}-seed={seed}")
+
+
 def persisted_batch(spark: SparkSession, sites: DataFrame, frontier: DataFrame, path: str, now, n: int,
                     seed: int) -> DataFrame:
-    """The round's site-balanced batch of target URLs, written once at `path`; a restarted
-    round reads the written batch instead of drawing again."""
+    """A site-balanced batch of target URLs, written once under `path` for each `now`, `n` and
+    `seed`; a restarted round reads the written batch instead of drawing again."""
+    path = batch_path(path, now, n, seed)
     if not store.is_published(spark, path):
         due = fr.due_of_loaded_sites(frontier, sites, now)
         batch = fr.resolve_targets(fr.sample_by_site(due, n, seed), sites)

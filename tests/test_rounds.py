@@ -1,5 +1,6 @@
 """Crawl rounds: repeatable, consistent snapshots, batch reuse on restart."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ def test_round_is_repeatable_and_consistent(spark, data_dir, scratch):
     assert fa.groupBy("site_id", "path").count().where("count > 1").count() == \
         args[0].groupBy("site_id", "path").count().where("count > 1").count()
     # Exactly the batch was visited.
-    batch = store.read_table(spark, a + "-batch", "batch")
+    batch = store.read_table(spark, crawl.batch_path(a + "-batch", crawl.DEFAULT_NOW, 50, 3), "batch")
     visited = fa.join(args[0].select("url_id", F.col("last_check_time").alias("before")), "url_id") \
         .where(F.col("last_check_time").isNotNull() & (F.col("before").isNull() | (F.col("last_check_time") != F.col("before"))))
     assert visited.select("url_id").exceptAll(batch.select("url_id")).count() == 0
@@ -35,5 +36,11 @@ def test_restarted_round_reuses_its_batch(spark, data_dir, scratch):
     f = tables.frontier(spark, root)
     path = os.path.join(scratch, "batch")
     first = crawl.persisted_batch(spark, sites, f, path, crawl.DEFAULT_NOW, 20, 1)
-    again = crawl.persisted_batch(spark, sites, f, path, crawl.DEFAULT_NOW, 20, 2)
+    # The frontier has lost rows meanwhile: a restart still reads the batch that was drawn.
+    again = crawl.persisted_batch(spark, sites, f.limit(5), path, crawl.DEFAULT_NOW, 20, 1)
     assert sorted(r.url_id for r in first.collect()) == sorted(r.url_id for r in again.collect())
+    # Other parameters, down to the microsecond, draw their own batch.
+    later = crawl.DEFAULT_NOW + dt.timedelta(microseconds=1)
+    for now, seed in ((crawl.DEFAULT_NOW, 2), (later, 1)):
+        other = crawl.persisted_batch(spark, sites, f.limit(5), path, now, 20, seed)
+        assert other.count() <= 5
