@@ -31,18 +31,23 @@ WELL_FILLED = 0.998
 
 
 class WordEncoder:
-    """Token ids of texts by a tokenizer that never joins words: each word is encoded once."""
+    """Token ids of texts by a lower-casing tokenizer that never joins words: each word is
+    encoded once."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.words = Remembered(self._word)
 
     def _word(self, word: bytes) -> bytes:
         # A full stop or comma after a letter is a token of its own.
         if len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalpha():
             return self.words[word[:-1]] + self.words[word[-1:]]
+        if word.isalpha():
+            # Plain letters need no normalising or splitting but for their case.
+            return array("I", [t.id for t in self.model.tokenize(word.lower().decode())]).tobytes()
         return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
