@@ -13,6 +13,7 @@ import random
 import zlib
 from array import array
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,11 @@ MIGRATIONS = 2           # rounds in which badly filled sequences are given up
 WELL_FILLED = 0.998
 
 
+# Byte-level vocabularies write each byte as a letter: printable Latin-1 bytes as themselves, the
+# others as the letters from U+0100 on.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate((*range(33), *range(127, 161), 173))}
+
+
 class WordEncoder:
     """Token ids of texts by a lower-casing tokenizer that never joins words: each word is
     encoded once."""
@@ -45,10 +51,13 @@ class WordEncoder:
         # A full stop or comma after a letter is a token of its own.
         if len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalpha():
             return self.words[word[:-1]] + self.words[word[-1:]]
-        if word.isalpha():
+        text = word.decode()
+        lower = text.lower()
+        if text.isalpha() and lower.isalpha() and "Σ" not in text and is_normalized("NFC", text):
             # Plain letters need no normalising or splitting but for their case.
-            return array("I", [t.id for t in self.model.tokenize(word.lower().decode())]).tobytes()
-        return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            letters = lower.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return array("I", [t.id for t in self.model.tokenize(letters)]).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
