@@ -12,9 +12,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in `edges` (columns a, b); a component is named by its
     smallest node.
 
-    Every pass gives each node the smallest label among itself and its neighbours and then
-    follows labels one step further, so long chains shrink quickly. Labels stay in Spark; the
-    driver only learns whether a pass changed something."""
+    Every pass gives each node, and the node that its label names, the smallest label among its
+    neighbours, and then follows labels one step further, so whole trees merge at once and long
+    chains shrink quickly. Labels stay in Spark; the driver only learns whether a pass changed
+    something."""
     both = saved(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct(), "edges")
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")),
                    "labels")
@@ -23,8 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 .agg(F.min("component").alias("near")))
         moved = labels.join(near, "node").select("node", F.col("component").alias("old"),
                                                  F.least("component", "near").alias("to"))
+        hooked = (moved.union(moved.select(F.col("old").alias("node"), F.lit(None).cast("long"), "to"))
+                  .groupBy("node").agg(F.max("old").alias("old"), F.min("to").alias("to")))
         onward = labels.select(F.col("node").alias("to"), F.col("component").alias("next"))
-        passed = saved(moved.join(onward, "to", "left").select(
+        passed = saved(hooked.join(onward, "to", "left").select(
             "node", F.least("to", F.coalesce("next", "to")).alias("component"), "old"), "labels")
         labels = passed.select("node", "component")
         if passed.where("component != old").isEmpty():
