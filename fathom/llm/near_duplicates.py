@@ -34,7 +34,8 @@ TOP = (1 << 15) - 1        # largest register value
 # over three standard errors of the estimate.
 IN_FAMILY, ONLY_FAMILY = 0.15, 0.48
 MORE_CENTRES = 8           # growth of a bucket's centres per round
-BLOCK = 128                # sets compared at once
+BLOCK = 256                # sets compared at once
+LEAST_EQUAL = 64           # equal registers of linked sets: of 128, they expect 102 or more, give or take 5
 FAMILY_PART = 512          # documents of a family that one task compares with the others
 
 _SEED = np.random.default_rng(20240229)
@@ -195,6 +196,27 @@ def link_blocks(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.nd
     return 100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)
 
 
+def link_candidates(a: pa.StructArray, b: pa.StructArray, percent: int) -> np.ndarray:
+    """Which sets of `a` (rows) and `b` (columns) reach the similarity; a set is not linked to itself.
+    Both hold set_id, registers and shingles.
+
+    Only sets that agree with one of the other side in `LEAST_EQUAL` registers are compared in full."""
+    (ids_a, regs_a, sets_a), (ids_b, regs_b, sets_b) = a.flatten(), b.flatten()
+    other = ids_a.to_numpy()[:, None] != ids_b.to_numpy()
+    equal = np.zeros(other.shape, np.uint8)
+    for x, y in zip(*(np.frombuffer(b"".join(r.to_pylist()), np.int16).reshape(len(r), -1).T.copy()
+                      for r in (regs_a, regs_b)), strict=True):
+        equal += x[:, None] == y
+    likely = (equal >= LEAST_EQUAL) & other
+    linked = np.zeros(likely.shape, bool)
+    rows, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
+    if len(rows):
+        full = link_blocks(*([np.frombuffer(sets[i].as_py(), np.uint64) for i in at]
+                             for sets, at in ((sets_a, rows), (sets_b, columns))), percent)
+        linked[np.ix_(rows, columns)] = full & other[np.ix_(rows, columns)]
+    return linked
+
+
 def spanning_links(linked: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect what `linked` connects, one per set and component."""
     top = np.arange(len(a))
@@ -223,9 +245,9 @@ def link_within_families(families: DataFrame, sets: DataFrame, first: DataFrame,
     block = F.pmod(F.hash("set_id"), F.ceil(F.col("size") / BLOCK).cast("int"))
 
     def blocks(rows, part_of):
-        data = rows.join(sets.select("set_id", "shingles"), "set_id")
+        data = rows.join(sets, "set_id")
         return (data.withColumn("part", part_of).groupBy("family", "part", block.alias("block"))
-                .agg(F.collect_list(F.struct("set_id", "shingles")).alias("sets")).drop("block"))
+                .agg(F.collect_list(F.struct("set_id", "registers", "shingles")).alias("sets")).drop("block"))
 
     asking = blocks(alone, F.pmod(F.xxhash64("set_id"), part))
     asked = blocks(placed.join(open_, "family", "left_semi"), F.explode(F.sequence(F.lit(0).cast("long"), part - 1)))
@@ -234,10 +256,8 @@ def link_within_families(families: DataFrame, sets: DataFrame, first: DataFrame,
     def run(batches):
         for batch in batches:
             for i in range(batch.num_rows):
-                (ids_a, a), (ids_b, b) = (
-                    (np.array([x["set_id"] for x in side]), [np.frombuffer(x["shingles"], np.uint64) for x in side])
-                    for side in (batch.column(0)[i].as_py(), batch.column(1)[i].as_py()))
-                found = spanning_links(link_blocks(a, b, percent), ids_a, ids_b)
+                a, b = batch.column(0)[i].values, batch.column(1)[i].values
+                found = spanning_links(link_candidates(a, b, percent), *(x.field("set_id").to_pylist() for x in (a, b)))
                 yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)],
                                                  names=["a", "b"])
     return links.union(meeting.mapInArrow(run, "a long, b long"))
