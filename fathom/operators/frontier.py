@@ -4,9 +4,8 @@ The allow-list is small next to the frontier, so it is broadcast after a size
 check; the frontier is only ever scanned, filtered, aggregated with map-side
 partial aggregation, or joined on keys, never collected. Sampling is seeded
 by hashing (seed, key), so a draw is repeatable whatever the partitioning and
-never needs a global shuffle of the frontier: per-site ranks are computed with
-a window whose per-partition limit (`rank <= n`) trims a huge site to n rows
-per task before its rows meet in one task.
+never needs a global shuffle of the frontier: a huge site is ranked in parts,
+each trimmed to n rows, before its rows meet in one task.
 """
 
 from __future__ import annotations
@@ -24,6 +23,8 @@ DEFAULT_NOW = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
 _STATE_TYPES = [("etag", "string"), ("no_scrape_before", "timestamp"), ("last_modified", "timestamp"),
                 ("last_check_time", "timestamp"), ("last_scrape_status", "int")]
 
+SITE_PARTS = 64    # parts in which the URLs of one site are ranked before they meet
+
 
 def null_state() -> list:
     """Typed null crawl-state columns of a URL never visited."""
@@ -104,9 +105,16 @@ def sample_uniform(due: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
 def sample_by_site(due: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
     """n due URLs spread evenly over sites: round-robin over sites in a seeded order,
     each site's URLs in a seeded order. Any two sites' counts differ by at most one
-    unless the smaller one ran out of due URLs."""
-    w = Window.partitionBy("site_id").orderBy(_draw_key(seed, F.col("url_id")), "url_id")
-    ranked = due.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n)
+    unless the smaller one ran out of due URLs.
+
+    URLs are ranked within parts of a site first, so that only the first n of each part
+    meet in one task, however many URLs the site has and however large n is."""
+    order = [_draw_key(seed, F.col("url_id")), F.col("url_id")]
+    parts = Window.partitionBy("site_id", "_part").orderBy(*order)
+    first = (due.withColumn("_part", F.pmod(F.xxhash64("url_id"), F.lit(SITE_PARTS)))
+             .withColumn("_rank", F.row_number().over(parts)).where(F.col("_rank") <= n).drop("_part", "_rank"))
+    ranked = (first.withColumn("_rank", F.row_number().over(Window.partitionBy("site_id").orderBy(*order)))
+              .where(F.col("_rank") <= n))
     return (ranked.withColumn("_k", _draw_key(seed, F.col("site_id"), F.col("_rank")))
             .orderBy("_rank", "_k", "site_id").limit(n).drop("_rank", "_k"))
 
