@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fathom.functions.joins import bounded_broadcast
 from fathom.functions.urls import normalize_url_columns
 
 DEFAULT_NOW = dt.datetime(2026, 5, 15, tzinfo=dt.timezone.utc)
@@ -105,12 +106,15 @@ def latest_capture_per_url(captures: DataFrame, urls: DataFrame) -> DataFrame:
 def first_capture_after(captures: DataFrame, targets: DataFrame, now=DEFAULT_NOW) -> DataFrame:
     """Each target (url_id, url, ...) with its first capture at or after `now`.
 
-    Captures are reduced to one per URL by a partial-then-final aggregate, so a URL
-    fetched many times adds one row per task to the shuffle, not many. Redelivered
+    Captures of other URLs are dropped where they are read, so only bodies of targets
+    are shuffled. The others are reduced to one per URL by a partial-then-final aggregate,
+    so a URL fetched many times adds one row per task to the shuffle, not many. Redelivered
     copies share (fetched_at, response_id) and collapse in the same aggregate, so no
     separate de-duplication (another shuffle of bodies) is needed. A target without
     a capture keeps a null `capture` struct."""
-    c = with_norm_url(captures).where(F.col("fetched_at") >= F.lit(now))
+    wanted = bounded_broadcast(targets.select(F.col("url").alias("norm_url")), row_bytes=F.length("norm_url") + 32)
+    c = (with_norm_url(captures).where(F.col("fetched_at") >= F.lit(now))
+         .join(wanted, "norm_url", "left_semi"))
     first = c.groupBy("norm_url").agg(F.min_by(F.struct(
         "fetched_at", "response_id", "head_status", "head_headers", "get_status", "get_headers",
         "body"), F.struct("fetched_at", "response_id")).alias("capture"))

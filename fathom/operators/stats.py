@@ -22,6 +22,25 @@ def site_stats(sites_raw: DataFrame, frontier: DataFrame) -> DataFrame:
         F.coalesce("checked", F.lit(0)).cast("bigint").alias("checked"))
 
 
+def crawl_health(visits: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Per site and UTC day, the visits by outcome and their lag: the seconds between the time
+    a URL was due, as its previous visit left it, and its fetch (negative when early).
+
+    `visits` holds (url_id, response_id, fetched_at, outcome, nsb_after), `nsb_after` being
+    the due time that the visit leaves; `frontier` holds the state before the first visit."""
+    before = F.lag("nsb_after").over(Window.partitionBy("url_id").orderBy("fetched_at", "response_id"))
+    due = (visits.withColumn("left", before)
+           .join(frontier.select("url_id", "site_id", "no_scrape_before"), "url_id")
+           .withColumn("due", F.coalesce("left", "no_scrape_before")))
+    lag = (F.unix_micros("fetched_at") - F.unix_micros("due")) / 1e6
+    day = F.date_from_unix_date(F.floor(F.unix_micros("fetched_at") / F.lit(86_400_000_000)).cast("int"))
+    kinds = {"scraped": "scraped", "unchanged": "unchanged", "no_index": "no_index", "failed": "failed",
+             "errors": "error"}
+    return due.groupBy("site_id", day.alias("day")).agg(
+        F.count("*").alias("visits"), *[F.count_if(F.col("outcome") == k).alias(c) for c, k in kinds.items()],
+        F.avg(lag).alias("avg_lag_seconds"), F.max(lag).alias("max_lag_seconds"))
+
+
 def site_stats_page(stats: DataFrame, after: int | None = None, size: int = 20) -> DataFrame:
     """The `size` rows with the smallest site_id above `after` (null reads as 0), with
     next_after, the largest site_id on the page, on every row."""

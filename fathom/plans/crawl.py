@@ -22,20 +22,26 @@ from fathom.operators import frontier as fr
 from fathom.operators import links as ln
 from fathom.operators import scrape as sc
 from fathom.operators.captures import DEFAULT_NOW
+from fathom.operators.screening import DEFAULT_AGE_SECONDS
 from fathom.plans import store
 from fathom.schemas import FRONTIER_COLUMNS
 
+# How a round draws its batch from the due URLs: spread evenly over sites, or uniformly over URLs.
+STRATEGIES = {"by_site": fr.sample_by_site, "uniform": fr.sample_uniform}
+
 
 def round_outcomes(sites: DataFrame, frontier: DataFrame, captures: DataFrame, now=DEFAULT_NOW,
-                   targets: DataFrame | None = None) -> DataFrame:
-    """Outcomes of one round: the due targets (or the given `targets`) fetched from captures."""
+                   targets: DataFrame | None = None, default_age: int = DEFAULT_AGE_SECONDS) -> DataFrame:
+    """Outcomes of one round: the due targets (or the given `targets`) fetched from captures.
+    Pages are visited again after `default_age` seconds at the earliest."""
     if targets is None:
         targets = fr.resolve_targets(fr.due_urls(frontier, now), sites)
     paired = cap.first_capture_after(captures, targets, now)
-    return sc.classify(sc.fetched_from_targets(paired, now))
+    return sc.classify(sc.fetched_from_targets(paired, now), default_age)
 
 
-def capture_outcomes(sites: DataFrame, frontier: DataFrame, captures: DataFrame) -> DataFrame:
+def capture_outcomes(sites: DataFrame, frontier: DataFrame, captures: DataFrame,
+                     default_age: int = DEFAULT_AGE_SECONDS) -> DataFrame:
     """Outcomes of every valid capture against every frontier row of its URL (lock and
     due state ignored); a capture of no tracked URL gives one 'untracked' row."""
     clean = cap.with_norm_url(cap.clean_captures(captures))
@@ -46,7 +52,7 @@ def capture_outcomes(sites: DataFrame, frontier: DataFrame, captures: DataFrame)
     tracked = j.where(F.col("url_id").isNotNull()).drop("url")
     untracked = j.where(F.col("url_id").isNull()).select(
         F.lit(None).cast("bigint").alias("url_id"), "response_id", "norm_url", "fetched_at")
-    out = sc.classify(tracked)
+    out = sc.classify(tracked, default_age)
     return out.unionByName(untracked.withColumn("outcome", F.lit("untracked")), allowMissingColumns=True)
 
 
@@ -86,42 +92,43 @@ def publish_round(spark: SparkSession, path: str, frontier: DataFrame, documents
 
 def crawl_round(spark: SparkSession, sites: DataFrame, frontier: DataFrame, documents: DataFrame,
                 captures: DataFrame, path: str, now=DEFAULT_NOW, n: int | None = None,
-                seed: int = 0) -> str:
+                seed: int = 0, strategy: str = "by_site", default_age: int = DEFAULT_AGE_SECONDS) -> str:
     """One crawl round end to end, published as a snapshot at `path`.
 
-    With `n`, the round visits a site-balanced batch of n due URLs; otherwise
-    every due URL."""
+    With `n`, the round visits a batch of n due URLs, drawn by `strategy` (see
+    STRATEGIES); otherwise every due URL."""
     targets = None
     if n is not None:
-        targets = persisted_batch(spark, sites, frontier, path + "-batch", now, n, seed)
-    outcomes = round_outcomes(sites, frontier, captures, now, targets)
+        targets = persisted_batch(spark, sites, frontier, path + "-batch", now, n, seed, strategy)
+    outcomes = round_outcomes(sites, frontier, captures, now, targets, default_age)
     outcomes = cut(outcomes)
     new_frontier = assign_url_ids(next_frontier(frontier, outcomes, sites))
     new_docs, rejects = docs_op.update_documents(documents, outcomes)
     return publish_round(spark, path, new_frontier, new_docs, rejects, now=now.isoformat())
 
 
-def batch_path(path: str, now, n: int, seed: int) -> str:
+def batch_path(path: str, now, n: int, seed: int, strategy: str = "by_site") -> str:
     """Folder of the batch with these parameters; times without a zone are UTC."""
     utc = now.astimezone(dt.timezone.utc) if now.tzinfo else now
-    return os.path.join(path, f"now={utc.strftime('%Y%m%dT%H%M%S.%f')}-n={n}-seed={seed}")
+    return os.path.join(path, f"now={utc.strftime('%Y%m%dT%H%M%S.%f')}-n={n}-seed={seed}-{strategy}")
 
 
 def persisted_batch(spark: SparkSession, sites: DataFrame, frontier: DataFrame, path: str, now, n: int,
-                    seed: int) -> DataFrame:
-    """A site-balanced batch of target URLs, written once under `path` for each `now`, `n` and
-    `seed`; a restarted round reads the written batch instead of drawing again."""
-    path = batch_path(path, now, n, seed)
+                    seed: int, strategy: str = "by_site") -> DataFrame:
+    """A batch of target URLs drawn by `strategy`, written once under `path` for each `now`, `n`,
+    `seed` and strategy; a restarted round reads the written batch instead of drawing again."""
+    path = batch_path(path, now, n, seed, strategy)
     if not store.is_published(spark, path):
         due = fr.due_of_loaded_sites(frontier, sites, now)
-        batch = fr.resolve_targets(fr.sample_by_site(due, n, seed), sites)
+        batch = fr.resolve_targets(STRATEGIES[strategy](due, n, seed), sites)
         store.write_tables(spark, path, {"batch": batch}, now=now.isoformat(), n=n, seed=seed)
     return store.read_table(spark, path, "batch")
 
 
 def crawl_rounds(spark: SparkSession, sites: DataFrame, frontier: DataFrame, documents: DataFrame,
                  captures: DataFrame, path: str, start=DEFAULT_NOW, rounds: int = 3,
-                 step=dt.timedelta(days=1), n: int | None = None, seed: int = 0) -> list[str]:
+                 step=dt.timedelta(days=1), n: int | None = None, seed: int = 0, strategy: str = "by_site",
+                 default_age: int = DEFAULT_AGE_SECONDS) -> list[str]:
     """Repeat rounds at start, start + step, ... until nothing is due or `rounds` ran.
     Each round reads the previous round's published snapshot, which also cuts the lineage."""
     published = []
@@ -131,7 +138,8 @@ def crawl_rounds(spark: SparkSession, sites: DataFrame, frontier: DataFrame, doc
         if fr.due_of_loaded_sites(cur_frontier, sites, now).limit(1).count() == 0:
             break
         out = os.path.join(path, f"round-{i:04d}")
-        crawl_round(spark, sites, cur_frontier, cur_docs, captures, out, now, n, seed + i)
+        crawl_round(spark, sites, cur_frontier, cur_docs, captures, out, now, n, seed + i,
+                    strategy, default_age)
         published.append(out)
         cur_frontier = store.read_table(spark, out, "frontier")
         cur_docs = store.read_table(spark, out, "documents")

@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from fathom.operators import captures as captures_op
 from fathom.operators import frontier as fr
 from fathom.plans import crawl, store
 from fathom.sources import tables
@@ -44,3 +45,27 @@ def test_restarted_round_reuses_its_batch(spark, data_dir, scratch):
     for now, seed in ((crawl.DEFAULT_NOW, 2), (later, 1)):
         other = crawl.persisted_batch(spark, sites, f.limit(5), path, now, 20, seed)
         assert other.count() <= 5
+
+
+def test_round_draws_uniformly_and_keeps_the_given_cache_age(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    sites = fr.load_sites(tables.sites_raw(spark, root))
+    f, captures = tables.frontier(spark, root), tables.captures(spark, root)
+    drawn = crawl.persisted_batch(spark, sites, f, os.path.join(scratch, "u"), crawl.DEFAULT_NOW, 40, 2, "uniform")
+    want = fr.sample_uniform(fr.due_of_loaded_sites(f, sites), 40, 2)
+    assert sorted(r.url_id for r in drawn.collect()) == sorted(r.url_id for r in want.collect())
+    age = 400 * 86400
+    out = crawl.round_outcomes(sites, f, captures, default_age=age).where("outcome = 'scraped'")
+    assert out.count() > 0
+    assert out.where(F.unix_micros("next_scrape_after") < F.unix_micros("fetched_at") + age * 1_000_000).count() == 0
+
+
+def test_bodies_of_other_urls_are_dropped_before_the_shuffle(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    targets = spark.createDataFrame([(1, "https://docs.test/a")], "url_id long, url string")
+    plan = captures_op.first_capture_after(tables.captures(spark, root), targets)._jdf.queryExecution().executedPlan().toString()
+    # Read from the bottom up: the semi join comes before the first exchange by URL.
+    lines = plan.splitlines()
+    semi = max(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    assert "BroadcastHashJoin" in lines[semi]
+    assert semi > max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(norm_url" in line)
