@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fathom.llm.batches import saved
 
 
+def spanning_edges(edges: DataFrame) -> DataFrame:
+    """The edges (a, b) without those that, within their partition, join what earlier ones
+    already connect. Components stay the same; what is left of a partition is a forest."""
+    def run(batches):
+        above = {}
+
+        def top(node):
+            while (up := above.get(node, node)) != node:
+                above[node] = above.get(up, up)
+                node = up
+            return node
+
+        for batch in batches:
+            left = []
+            for a, b in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                one, other = top(a), top(b)
+                if one != other:
+                    above[max(one, other)] = min(one, other)
+                    left.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([e[k] for e in left], pa.int64()) for k in (0, 1)],
+                                             names=["a", "b"])
+    return edges.select("a", "b").where("a != b").mapInArrow(run, "a long, b long")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in `edges` (columns a, b); a component is named by its
     smallest node.
@@ -16,7 +41,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours, and then follows labels one step further, so whole trees merge at once and long
     chains shrink quickly. Labels stay in Spark; the driver only learns whether a pass changed
     something."""
-    both = saved(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct(), "edges")
+    forest = saved(spanning_edges(edges), "forest")
+    both = saved(forest.union(forest.select("b", "a")).distinct(), "edges")
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")),
                    "labels")
     while True:

@@ -172,3 +172,16 @@ def test_probabilities_add_up():
     rest = 10 ** model.log10([np.array([0])])[0]
     shares = ((counts[480:] + 0.1) / inside).sum() + 0.1 / inside
     assert total + rest * shares == pytest.approx(1, abs=1e-4)
+
+
+def test_components_equal_a_plain_search(spark):
+    rng = np.random.default_rng(3)
+    pairs = [tuple(map(int, p)) for p in rng.integers(0, 400, (260, 2))]
+    pairs += pairs[:40] + [(7, 7), (1000, 1001), (1001, 1002), (1002, 1000)] + [(n, n + 1) for n in range(2000, 2060)]
+    name = {n: n for p in pairs if p[0] != p[1] for n in p}
+    for _ in name:
+        for a, b in pairs:
+            if a != b:
+                name[a] = name[b] = min(name[a], name[b])
+    edges = spark.createDataFrame(pairs, "a long, b long").repartition(5)
+    assert {r.node: r.component for r in components.connected_components(edges).collect()} == name
