@@ -1,40 +1,49 @@
 """Language-model scores by a hashed maximum-entropy model.
 
-The probability of a word is that of its class times that of the word within the class, both
-softmaxes over sums of feature weights. Features are the last word, the one
-before it (a skip) and the pair of both, hashed into fixed tables. The most frequent words have classes of their
-own; all others share class 0, inside which a word has its smoothed share of the training tokens,
-so the probabilities of all known words and one unknown word add up to 1.
-
-Training is distributed: every task follows the gradient over its documents from the current
-weights, and the tasks' weights are averaged; each round uses other documents, all together every
-training document once. Word counts come from the whole training text. Only the counts of common
-words, whose number is bounded, are sent to all tasks; rare words are counted by a join.
+Every word of the training text is a leaf of a binary tree of classes, and its probability is
+that of all decisions on the way to it. Each decision is a maximum-entropy model of its own: the
+logarithmic odds by word counts plus a sum of feature weights. Features are the words at distances
+1 to 4 (skips) and the pair of the last two words, hashed together with the decision.
+
+Common words, whose number is bounded, have leaves by a Huffman code, which every task holds. Rare
+words share one leaf of it, below which the bits of their hashes decide. The number of these levels
+grows with the number of rare words, so most have a leaf of their own; those that meet in one have
+their smoothed share of its tokens, as has one unknown word, so all probabilities add up to 1.
+
+The weights are partitioned by the last word: each part learns from all training tokens
+that follow its words, then scores all tokens that do. The number of parts grows with the training
+tokens, and no task holds the weights of another part.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
-import uuid
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from fathom.llm.batches import map_texts, read_documents, saved
+from fathom.llm.batches import read_documents, saved
 
-CLASSES, CLASS_WORDS = 16, 32          # class 0 holds all words but the (CLASSES - 1) * CLASS_WORDS most frequent
-BEFORE = CLASSES * CLASS_WORDS         # stands for the words before a text
-CLASS_ROWS, WORD_ROWS = 1 << 12, 1 << 14
+HISTORY = 4
+RARE = 1 << 31                         # word numbers from here on are hashes of rare words
+BEFORE = RARE - 1                      # stands for the words before a text
 MAX_COMMON = 300_000                   # words whose counts every task may hold
-ROUNDS = 2
-BATCH_TOKENS = 32_768
-RATE = 0.2
+PART_TOKENS = 8_000_000                # training tokens of one part of the weights
+ROW_BITS = 20                          # each part has 2 ** ROW_BITS weights for each kind of feature
+BLOCK_TOKENS = 1 << 20                 # tokens that travel together
+BATCH_TOKENS = 1 << 16
+SLICE = 1 << 12                        # tokens whose decisions are worked out at a time
+RATE = 0.3
 SMOOTHING = 0.1
-CHUNKS = 16                            # parts in which weights travel
 
 END_WORD = xxhash.xxh3_64_intdigest(b"\n")
 
@@ -48,7 +57,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 
 @dataclass
 class Vocabulary:
-    """Common words (sorted hashes) with counts and number: 0, or 1 + class place for frequent ones."""
+    """Common words (sorted hashes) with their counts and numbers, the most frequent first."""
     words: np.ndarray
     counts: np.ndarray
     numbers: np.ndarray
@@ -56,106 +65,154 @@ class Vocabulary:
     distinct: int
     least: int          # words with at least this count are common
 
-    def frequent(self) -> "Vocabulary":
-        """The words with numbers alone."""
-        used = self.numbers > 0
-        return replace(self, words=self.words[used], counts=self.counts[used], numbers=self.numbers[used])
-
     def look_up(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(count, number) of each word, 0 for words that are not common."""
+        """(count, number) of each word; the count is 0 for words that are not common."""
+        rare = (h.view(np.uint64) >> np.uint64(33)).astype(np.int64) + RARE
         if not len(self.words):
-            return np.zeros(len(h), np.int64), np.zeros(len(h), np.int64)
+            return np.zeros(len(h), np.int64), rare
         at = np.minimum(np.searchsorted(self.words, h), len(self.words) - 1)
         known = self.words[at] == h
-        return self.counts[at] * known, self.numbers[at] * known
-
-
-@dataclass
-class Model:
-    """Weights of both softmaxes, with the words' and classes' logarithmic shares as offsets."""
-    class_bias: np.ndarray
-    word_bias: np.ndarray
-    classes: np.ndarray
-    words: np.ndarray
+        return self.counts[at] * known, np.where(known, self.numbers[at], rare)
+
+
+def code_lengths(masses: np.ndarray) -> np.ndarray:
+    """The depth of each leaf of the Huffman tree."""
+    n = len(masses)
+    heap = [(m, i) for i, m in enumerate(masses.tolist())]
+    heapq.heapify(heap)
+    above, depth = [0] * (2 * n - 1), [0] * (2 * n - 1)
+    for node in range(n, 2 * n - 1):
+        mass, first = heapq.heappop(heap)
+        above[first] = above[heap[0][1]] = node
+        heapq.heapreplace(heap, (mass + heap[0][0], node))
+    for node in range(2 * n - 3, -1, -1):
+        depth[node] = depth[above[node]] + 1
+    return np.array(depth[:n], np.int64)
+
+
+class Tree:
+    """The decisions that lead to each word number."""
+
+    def __init__(self, v: Vocabulary):
+        masses = np.empty(len(v.words) + 1)
+        masses[v.numbers] = v.counts
+        masses[-1] = v.tokens - v.counts.sum() + SMOOTHING
+        self.bits = min(31, max(1, (v.distinct - len(v.words)).bit_length()))
+        self.lengths = code_lengths(masses)
+        self.codes = np.zeros(len(masses), np.int64)
+        order, at, code, inner = np.argsort(self.lengths, kind="stable"), 0, 0, 0
+        # At each depth leaves come first; the nodes behind them are numbered through.
+        shift = []
+        for depth, n in enumerate(np.bincount(self.lengths).tolist()):
+            self.codes[order[at:at + n]] = code + np.arange(n)
+            at, code = at + n, code + n
+            shift.append(inner - code)
+            inner, code = inner + (1 << depth) - code, code * 2
+        self.shift = np.array(shift, np.int64)
+        sides = np.zeros(2 * inner)
+        for depth in range(len(shift) - 1):
+            below = np.flatnonzero(self.lengths > depth)
+            way = self.codes[below] >> (self.lengths[below] - depth - 1)
+            np.add.at(sides, way + 2 * self.shift[depth], masses[below])
+        self.odds = np.append(np.log(sides[1::2] / sides[::2]), 0).astype(np.float32)
+
+    def decisions(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place of the word in `numbers`, node, side taken) of all decisions, word by word."""
+        rare = numbers >= RARE
+        leaf = np.where(rare, len(self.codes) - 1, numbers)
+        top, code = self.lengths[leaf], self.codes[leaf]
+        code[rare] = code[rare] << self.bits | (numbers[rare] - RARE) >> (31 - self.bits)
+        length = top + rare * self.bits
+        word = np.repeat(np.arange(len(numbers)), length)
+        depth = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
+        way = code[word] >> (length[word] - depth - 1)
+        node = (way >> 1) + self.shift[np.minimum(depth, len(self.shift) - 1)]
+        low = np.flatnonzero(depth >= top[word])
+        level = np.int64(1) << (depth[low] - top[word[low]])
+        node[low] = len(self.odds) + level + ((way[low] >> 1) & (level - 1))
+        return word, node, way & 1
+
+
+class Part:
+    """One part of the weights: a table for each kind of feature."""
+
+    def __init__(self, tree: Tree):
+        self.tree = tree
+        self.weights = np.zeros((HISTORY + 1, 1 << ROW_BITS), np.float32)
+        self.speed = np.zeros_like(self.weights)
 
     def predict(self, numbers: np.ndarray, history: np.ndarray):
-        """Both softmaxes for the histories that occur, each computed once: for the classes and,
-        for tokens of frequent words, for the words of their class. Each comes as (feature rows,
-        probabilities, place of each token in them, its outcome)."""
-        seen, place = np.unique(history, return_inverse=True)
-        kind = (numbers + CLASS_WORDS - 1) // CLASS_WORDS
-        rows = _features(seen) % CLASS_ROWS
-        yield rows, _softmax(self.classes[rows].sum(1) + self.class_bias), place, kind
-        frequent = np.flatnonzero(kind)
-        pairs, place = np.unique(place[frequent] * CLASSES + kind[frequent], return_inverse=True)
-        kind = pairs % CLASSES
-        rows = (_features(seen[pairs // CLASSES]) + kind[:, None] * 7919) % WORD_ROWS
-        yield (rows, _softmax(self.words[rows].sum(1) + self.word_bias[kind]), place,
-               (numbers[frequent] - 1) % CLASS_WORDS)
-
-    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
-        """Logarithm of the probability of each text, without the shares inside class 0."""
-        numbers, text = np.concatenate(texts), np.repeat(np.arange(len(texts)), list(map(len, texts)))
-        total = np.zeros(len(texts))
-        parts = self.predict(numbers, histories(texts))
-        for of, (_, p, place, outcome) in zip((text, text[numbers > 0]), parts, strict=True):
-            total += np.bincount(of, np.log10(p)[place, outcome], len(texts))
-        return total
+        """(place of the word, side taken, logarithmic odds, rows of each table) of all decisions."""
+        # The way to a word is found once, however often the word occurs.
+        words, at = np.unique(numbers, return_inverse=True)
+        way, nodes, sides = self.tree.decisions(words)
+        n = np.bincount(way, minlength=len(words))
+        length = n[at]
+        word = np.repeat(np.arange(len(numbers)), length)
+        way = np.arange(len(word)) + np.repeat((np.cumsum(n) - n)[at] - np.cumsum(length) + length, length)
+        odds = self.tree.odds[np.minimum(nodes, len(self.tree.odds) - 1)][way]
+        mixed = (nodes.astype(np.uint32) * np.uint32(0xC2B2AE35))[way]
+        codes = history.astype(np.uint32) * np.uint32(0x9E3779B1)
+        codes = [*codes, (codes[0] ^ codes[0] >> np.uint32(15)) * np.uint32(0x85EBCA6B) + codes[1]]
+        rows = np.empty((len(codes), len(word)), np.int64)
+        for code, weights, row in zip(codes, self.weights, rows, strict=True):
+            x = (code ^ code >> np.uint32(15))[word]
+            x ^= mixed
+            x *= np.uint32(0x27D4EB2F)
+            x >>= np.uint32(32 - ROW_BITS)
+            row[:] = x
+            odds += weights[row]
+        return word, sides[way], odds, rows
+
+    def learn(self, numbers: np.ndarray, history: np.ndarray) -> None:
+        """One adaptive gradient step."""
+        found = [self.predict(numbers[at:at + SLICE], history[:, at:at + SLICE]) for at in range(0, len(numbers), SLICE)]
+        error = np.concatenate([side - 1 / (1 + np.exp(-odds)) for _, side, odds, _ in found])
+        rows = np.concatenate([rows for *_, rows in found], axis=1)
+        for weights, speed, row in zip(self.weights, self.speed, rows, strict=True):
+            step = np.bincount(row, error, len(weights)).astype(np.float32)
+            speed += step * step
+            weights += RATE * step / np.sqrt(speed + 1)
+
+    def log10(self, numbers: np.ndarray, history: np.ndarray) -> np.ndarray:
+        """Logarithm of the probability of each word's leaf."""
+        logs = [np.zeros(0)]
+        for at in range(0, len(numbers), SLICE):
+            word, side, odds, _ = self.predict(numbers[at:at + SLICE], history[:, at:at + SLICE])
+            against = np.exp(np.where(side, -odds, odds).clip(max=80))
+            logs.append(np.bincount(word, -np.log1p(against), len(numbers[at:at + SLICE])) / math.log(10))
+        return np.concatenate(logs)
 
 
 def histories(texts: list[np.ndarray]) -> np.ndarray:
-    """The numbers of the two words before each token, as one code; a mark stands before a text."""
-    start = np.array([BEFORE, BEFORE])
-    padded = [np.concatenate([start, t]) for t in texts]
-    return np.concatenate([p[1:-1] * (BEFORE + 1) + p[:-2] for p in padded])
-
-
-def _features(history: np.ndarray) -> np.ndarray:
-    """Hashed features of histories: the last word, the one before (a skip), and both."""
-    last, skipped = np.divmod(history, BEFORE + 1)
-    codes = np.stack([last * 4, skipped * 4 + 1, history * 4 + 2], 1).astype(np.uint32) * np.uint32(0x9E3779B1)
-    return (codes ^ (codes >> np.uint32(15))).astype(np.int64)
-
-
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(1, keepdims=True))
-    return np.maximum(e / e.sum(1, keepdims=True), np.float32(1e-12))
-
-
-def _descend(weights: np.ndarray, speed: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
-    """One adaptive gradient step; each history's error goes to all rows of its features."""
-    flat = rows.ravel()
-    order = np.argsort(flat, kind="stable")
-    ordered = flat[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    step = np.add.reduceat(error[order // rows.shape[1]], first)
-    used = ordered[first]
-    speed[used] += step * step
-    weights[used] += RATE * step / np.sqrt(speed[used] + 1)
-
-
-def learn(model: Model, texts) -> int:
-    """Follow the gradient over word numbers of texts, in place; returns the number of tokens."""
-    tables = [(w, np.zeros_like(w)) for w in (model.classes, model.words)]
-    held, size, tokens = [], 0, 0
-
-    def step():
-        for (weights, speed), (rows, p, place, outcome) in zip(
-                tables, model.predict(np.concatenate(held), histories(held)), strict=True):
-            if len(place):
-                n = np.bincount(place * p.shape[1] + outcome, minlength=p.size).reshape(p.shape)
-                _descend(weights, speed, rows, (n - n.sum(1, keepdims=True) * p).astype(np.float32))
-
-    for numbers in texts:
-        held.append(numbers)
-        size += len(numbers)
-        if size >= BATCH_TOKENS:
-            step()
-            tokens, size = tokens + size, 0
-            held.clear()
-    if held:
-        step()
-    return tokens + size
+    """The numbers of the words at distances 1 to HISTORY before each token, one row for each."""
+    padded = [np.concatenate([np.full(HISTORY, BEFORE), t]) for t in texts]
+    return np.stack([np.concatenate([p[HISTORY - d:len(p) - d] for p in padded]) for d in range(1, HISTORY + 1)])
+
+
+def parts_of(history: np.ndarray, v: Vocabulary, parts: int) -> np.ndarray:
+    """The part of the weights for each history: by the last word, and for words so frequent that
+    they would fill a large share of a part also by the words before it."""
+    spread = np.ones(len(v.words) + 1, np.int64)
+    spread[v.numbers] += v.counts * 4 // PART_TOKENS
+    last = history[0]
+    earlier = (history[1] * 31 + history[2]) * 31 + history[3]
+    code = last * 1_000_003 + earlier % spread[np.minimum(last, len(v.words))]
+    code = code.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((code >> np.uint64(33)) % np.uint64(parts)).astype(np.int64)
+
+
+def pack(columns: np.ndarray) -> bytes:
+    """Rows of 32-bit numbers, compressed; bytes of equal weight lie together."""
+    planes = np.ascontiguousarray(columns, "<u4").view(np.uint8).reshape(len(columns), -1, 4).transpose(0, 2, 1)
+    return columns.shape[1].to_bytes(4, "little") + pa.Codec("zstd").compress(planes.tobytes(), asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    n, rows = int.from_bytes(data[:4], "little"), HISTORY + 2
+    planes = pa.Codec("zstd").decompress(data[4:], rows * n * 4, asbytes=True)
+    planes = np.frombuffer(planes, np.uint8).reshape(rows, 4, n).transpose(0, 2, 1)
+    return np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype(np.int64)
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -183,109 +240,134 @@ def common_words(counts: DataFrame, most: int = MAX_COMMON) -> Vocabulary:
         least = s["least"]
     rows = counts.where(F.col("n") >= least).toPandas().sort_values("word")
     words, n = rows["word"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-    numbers = np.zeros(len(words), np.int64)
-    frequent = np.lexsort((words, -n))[:(CLASSES - 1) * CLASS_WORDS]
-    numbers[frequent] = np.arange(1, len(frequent) + 1)
+    numbers = np.empty(len(words), np.int64)
+    numbers[np.lexsort((words, -n))] = np.arange(len(words))
     return Vocabulary(words, n, numbers, sum(s["tokens"] for s in steps), sum(s["words"] for s in steps), least)
 
 
-def new_model(v: Vocabulary) -> Model:
-    """A model without weights: words have their share of the training tokens."""
-    n = np.zeros((CLASSES, CLASS_WORDS))
-    used = v.numbers > 0
-    n[(v.numbers[used] + CLASS_WORDS - 1) // CLASS_WORDS, (v.numbers[used] - 1) % CLASS_WORDS] = v.counts[used]
-    total = n.sum(1)
-    total[0] = v.tokens - total.sum() + SMOOTHING
-    with np.errstate(divide="ignore"):
-        class_bias, word_bias = np.log(total), np.log(n)
-    return Model(np.maximum(class_bias, -50).astype(np.float32), np.maximum(word_bias, -50).astype(np.float32),
-                 np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((WORD_ROWS, CLASS_WORDS), np.float32))
-
-
-def _average(table: pa.Table) -> pa.Table:
-    tokens = table.column("tokens").to_numpy()
-    total = sum(np.frombuffer(w, np.float32) * t for w, t in zip(table.column("weights").to_pylist(), tokens, strict=True))
-    return pa.table({"chunk": table.column("chunk")[:1], "part": table.column("part")[:1],
-                     "tokens": [int(tokens.sum())], "weights": [(total / tokens.sum()).astype(np.float32).tobytes()]})
-
-
-def train(docs: DataFrame, v: Vocabulary) -> Model:
-    """Learn from all texts of `docs`, a share of them in each round."""
-    model, spark = new_model(v), docs.sparkSession
-    schema = "chunk int, part int, tokens long, weights binary"
-    for turn in range(ROUNDS):
-        shared = spark.sparkContext.broadcast((model, v.frequent()))
-
-        def run(batches, shared=shared):
-            start, words = shared.value
-            own = Model(start.class_bias, start.word_bias, start.classes.copy(), start.words.copy())
-            tokens = learn(own, (words.look_up(word_hashes(t or b""))[1] for batch in batches
-                                 for t in batch.column(0).cast(pa.binary()).to_pylist()))
-            if tokens:
-                part = uuid.uuid4().int & 0x7FFFFFFF
-                flat = np.concatenate([own.classes.ravel(), own.words.ravel()])
-                chunks = [c.tobytes() for c in np.split(flat, CHUNKS)]
-                yield pa.RecordBatch.from_pydict({"chunk": pa.array(range(CHUNKS), pa.int32()),
-                                                  "part": pa.array([part] * CHUNKS, pa.int32()),
-                                                  "tokens": [tokens] * CHUNKS, "weights": chunks})
-
-        share = docs.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn).select("text")
-        learned = saved(share.mapInArrow(run, schema), "weights")
-        # Averaged in two steps, so no task gathers the weights of all others.
-        groups = max(1, math.isqrt(learned.count() // CHUNKS))
-        partly = learned.withColumn("part", F.col("part") % groups).groupBy("chunk", "part").applyInArrow(_average, schema)
-        chunks = {r["chunk"]: r["weights"] for r in partly.groupBy("chunk").applyInArrow(_average, schema).collect()}
-        if chunks:
-            flat = np.frombuffer(b"".join(chunks[i] for i in range(CHUNKS)), np.float32)
-            cut = CLASS_ROWS * CLASSES
-            model = Model(model.class_bias, model.word_bias, flat[:cut].reshape(CLASS_ROWS, CLASSES),
-                          flat[cut:].reshape(WORD_ROWS, CLASS_WORDS))
-    return model
-
-
-def score_texts(docs: DataFrame, training: DataFrame, keep=("doc_id",)) -> DataFrame:
+def number_texts(docs: DataFrame, training: Column, v: Vocabulary, parts: int, keep) -> DataFrame:
+    """One row for each text, with its sums by word counts, and rows of packed tokens: for a block
+    of texts (`row` of its first) and a part of the weights, the text's place in the block times two,
+    plus one for training texts, the word's number and its history."""
+    shared = docs.sparkSession.sparkContext.broadcast(v)
+    kept = [T.StructField(c, docs.schema[c].dataType) for c in keep]
+    out = T.StructType([*kept, *T.StructType.fromDDL(
+        "row long, n_tokens long, n_common long, log_common double, rare array<long>, part int, tokens binary")])
+    arrow = to_arrow_schema(out)
+
+    def rows(n, **columns):
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
+                                           for f in arrow], schema=arrow)
+
+    def packed(first, held, learns):
+        place = np.repeat(np.arange(len(held)) * 2 + np.array(learns, np.int64), list(map(len, held)))
+        history = histories(held)
+        part = parts_of(history, shared.value, parts)
+        order = np.argsort(part, kind="stable")
+        columns = np.stack([place, np.concatenate(held), *history])[:, order]
+        found, starts = np.unique(part[order], return_index=True)
+        data = [pack(c) for c in np.split(columns, starts[1:], axis=1)]
+        return rows(len(found), row=[first] * len(found), part=found, tokens=data)
+
+    def run(batches):
+        words, row = shared.value, TaskContext.get().partitionId() << 40
+        first, size, held, learns = row, 0, [], []
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                piece = batch.slice(at, 256)
+                sums = []
+                for text, learn in zip(piece.column(len(keep)).cast(pa.binary()).to_pylist(),
+                                       piece.column(len(keep) + 1).to_pylist(), strict=True):
+                    h = word_hashes(text or b"")
+                    n, numbers = words.look_up(h)
+                    known = n > 0
+                    sums.append((row, len(h), known.sum(), np.log10(n[known] + SMOOTHING).sum(), h[~known]))
+                    held.append(numbers)
+                    learns.append(bool(learn))
+                    row, size = row + 1, size + len(h)
+                    if size >= BLOCK_TOKENS:
+                        yield packed(first, held, learns)
+                        first, size, held, learns = row, 0, [], []
+                names = ("row", "n_tokens", "n_common", "log_common", "rare")
+                yield rows(len(sums), **dict(zip(names, zip(*sums, strict=True), strict=True)),
+                           **{c: piece.column(i) for i, c in enumerate(keep)})
+        if held:
+            yield packed(first, held, learns)
+
+    return docs.select(*keep, "text", training.alias("learn")).mapInArrow(run, out)
+
+
+def learn_and_score(blocks: list[tuple[int, bytes]], part: Part):
+    """Learn from the training tokens of all blocks, then yield (block, sums of its texts)."""
+    held, size = [], 0
+    for i, (_, data) in enumerate(blocks):
+        tokens = unpack(data)
+        held.append(tokens[1:, tokens[0] % 2 == 1])
+        size += held[-1].shape[1]
+        if size >= BATCH_TOKENS or i == len(blocks) - 1:
+            tokens = np.concatenate(held, axis=1)
+            for at in range(0, size, BATCH_TOKENS):
+                part.learn(tokens[0, at:at + BATCH_TOKENS], tokens[1:, at:at + BATCH_TOKENS])
+            held, size = [], 0
+    for block, data in blocks:
+        tokens = unpack(data)
+        logs = [part.log10(tokens[1, at:at + BATCH_TOKENS], tokens[2:, at:at + BATCH_TOKENS])
+                for at in range(0, tokens.shape[1], BATCH_TOKENS)]
+        yield block, np.bincount(tokens[0] // 2, np.concatenate(logs))
+
+
+def model_scores(packed: DataFrame, v: Vocabulary) -> DataFrame:
+    """(row, log_model): for each text the logarithm of the probability of its words' leaves."""
+    shared = packed.sparkSession.sparkContext.broadcast(Tree(v))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = sorted((b, t) for batch in batches for b, t in
+                        zip(batch.column("row").to_pylist(), batch.column("tokens").to_pylist(), strict=True))
+        for block, sums in learn_and_score(blocks, Part(shared.value)):
+            yield pa.RecordBatch.from_pydict({"row": [block], "sums": [sums.astype(np.float32).tobytes()]})
+
+    def add(table: pa.Table) -> pa.Table:
+        sums = [np.frombuffer(s, np.float32) for s in table.column("sums").to_pylist()]
+        total = np.zeros(max(map(len, sums)))
+        for s in sums:
+            total[:len(s)] += s
+        return pa.table({"row": table.column("row")[0].as_py() + np.arange(len(total)), "log_model": total})
+
+    return (packed.groupBy("part").applyInArrow(run, "row long, sums binary")
+            .groupBy("row").applyInArrow(add, "row long, log_model double"))
+
+
+def score_texts(docs: DataFrame, training: Column, keep=("doc_id",)) -> DataFrame:
     """Every text with `n_tokens` (its words and its end), `n_known` (those seen in training),
-    `train_tokens`, `base_score` (log10 probability by word shares alone) and `score` (by the model).
+    `train_tokens`, `base_score` (log10 probability by word shares alone) and `score` (by the model),
+    which learns from the texts where `training` holds.
 
     Null and empty texts are their end alone. With no training text every word is unknown."""
-    counts = saved(count_words(training), "counts")
+    counts = saved(count_words(docs.where(training)), "counts")
     v = common_words(counts)
-    shared = docs.sparkSession.sparkContext.broadcast((train(training, v), v))
-
-    def make():
-        model, words = shared.value
-
-        def compute(texts):
-            hashes = [word_hashes(t) for t in texts]
-            found = [words.look_up(h) for h in hashes]
-            rows = []
-            for h, (n, numbers) in zip(hashes, found, strict=True):
-                logs, rest = np.log10(n + SMOOTHING) * (n > 0), numbers == 0
-                rows.append((len(h), (n > 0).sum(), rest.sum(), logs.sum(), logs[rest].sum(), h[n == 0]))
-            columns = zip(*rows, strict=True)
-            return dict(zip(("n_tokens", "n_common", "n_rest", "log_common", "log_rest", "rare"), columns,
-                            strict=True)) | {"log_model": model.log10([numbers for _, numbers in found])}
-        return compute
-
-    scored = saved(map_texts(docs, make, "n_tokens long, n_common long, n_rest long, log_common double, "
-                             "log_rest double, log_model double, rare array<long>", keep)
-                   .withColumn("row", F.monotonically_increasing_id()), "scored")
-    rare = (scored.select("row", F.explode("rare").alias("word"))
-            .join(counts.where(F.col("n") < v.least), "word", "left").groupBy("row")
-            .agg(F.count("n").alias("n_rare"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("log_rare")))
-    frequent = v.numbers > 0
+    bits = Tree(v).bits
+    numbered = saved(number_texts(docs, training, v, -(-v.tokens // PART_TOKENS) or 1, keep), "numbered")
+    model = model_scores(numbered.where(F.col("part").isNotNull()).select("row", "part", "tokens"), v)
+
+    leaf = F.shiftrightunsigned("word", 64 - bits).alias("leaf")
+    known = counts.where(F.col("n") < v.least)
+    leaves = known.groupBy(leaf).agg((F.sum("n") + SMOOTHING * (F.count("*") + 1)).alias("mass"))
+    texts = numbered.where(F.col("part").isNull()).drop("part", "tokens")
+    log_n = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
+    rare = (texts.select("row", F.explode("rare").alias("word")).join(known, "word", "left")
+            .withColumn("leaf", leaf).join(leaves, "leaf", "left").groupBy("row")
+            .agg(F.count("n").alias("n_rare"), F.sum(log_n).alias("log_rare"),
+                 F.sum(log_n - F.log10(F.coalesce("mass", F.lit(SMOOTHING)))).alias("log_inside")))
     base = math.log10(v.tokens + SMOOTHING * (v.distinct + 1))
-    rest = math.log10(v.tokens - int(v.counts[frequent].sum()) + SMOOTHING * (v.distinct - int(frequent.sum()) + 1))
-    log_rare = F.coalesce("log_rare", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return texts.join(model, "row").join(rare, "row", "left").select(
         *keep, "n_tokens", (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(v.tokens).cast("long").alias("train_tokens"),
-        (F.col("log_common") + log_rare - base * F.col("n_tokens")).alias("base_score"),
-        (F.col("log_model") + F.col("log_rest") + log_rare - rest * F.col("n_rest")).alias("score"))
+        (F.col("log_common") + F.coalesce("log_rare", F.lit(0.0)) - base * F.col("n_tokens")).alias("base_score"),
+        (F.col("log_model") + F.coalesce("log_inside", F.lit(0.0))).alias("score"))
 
 
 def language_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of all documents by a model that learns from nine tenths of the ids."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
     docs = read_documents(spark, root).withColumn("held_out", held_out)
-    return score_texts(docs, docs.where(~F.col("held_out")), ("doc_id", "held_out"))
+    return score_texts(docs, ~F.col("held_out"), ("doc_id", "held_out"))

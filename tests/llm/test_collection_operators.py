@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fathom.llm import components, language_model, near_duplicates, packing, repeats
@@ -147,7 +148,7 @@ def test_language_model(spark):
     tongues = [["the", "of", "and", "house", "rain"], ["der", "und", "die", "haus", "regen"]]
     texts = [" ".join(rng.choices(rng.choice(tongues), k=80)) for _ in range(300)] + [None, "", "unseen words"]
     docs = frame(spark, texts)
-    rows = {r.doc_id: r for r in language_model.score_texts(docs, docs.where("doc_id % 10 != 0")).collect()}
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 10 != 0).collect()}
     counts = Counter(w for i, t in enumerate(texts) if i * 3 % 10 for w in [*(t or "").split(), None])
     n, v = sum(counts.values()), len(counts)
     for i, t in enumerate(texts):
@@ -161,17 +162,38 @@ def test_language_model(spark):
 
 
 def test_probabilities_add_up():
-    words = np.arange(600)
-    counts = np.arange(600, 0, -1)
-    numbers = np.where(words < 480, words + 1, 0)
-    v = language_model.Vocabulary(words, counts, numbers, int(counts.sum()), 600, 1)
-    model = language_model.new_model(v)
-    language_model.learn(model, [np.random.default_rng(0).integers(0, 481, 5000)])
-    inside = v.tokens - counts[:480].sum() + 0.1 * 121
-    total = sum(10 ** model.log10([np.array([k])])[0] for k in range(1, 481))
-    rest = 10 ** model.log10([np.array([0])])[0]
-    shares = ((counts[480:] + 0.1) / inside).sum() + 0.1 / inside
-    assert total + rest * shares == pytest.approx(1, abs=1e-4)
+    rng = np.random.default_rng(0)
+    words = np.sort(rng.integers(-2**63, 2**63 - 1, 480))
+    counts = rng.permutation(np.arange(480, 0, -1)) + 5
+    numbers = np.empty(480, np.int64)
+    numbers[np.argsort(-counts)] = np.arange(480)
+    v = language_model.Vocabulary(words, counts, numbers, int(counts.sum()) + 300, 600, 6)
+    part = language_model.Part(language_model.Tree(v))
+    assert part.tree.bits == 7
+    leaves = np.concatenate([np.arange(480), language_model.RARE + (np.arange(128) << 24)])
+    history = np.repeat([[3], [language_model.RARE + 5], [7], [language_model.BEFORE]], len(leaves), axis=1)
+    before = part.log10(leaves, history)
+    assert before[numbers] == pytest.approx(np.log10(counts / (v.tokens + 0.1)), abs=1e-4)
+    for _ in range(5):
+        part.learn(rng.choice(leaves, 5000), rng.choice(leaves, (4, 5000)))
+        part.learn(leaves[-9:], history[:, :9])
+    after = part.log10(leaves, history)
+    assert abs(after - before).max() > 0.1
+    assert (10 ** before).sum() == pytest.approx(1, abs=1e-4) and (10 ** after).sum() == pytest.approx(1, abs=1e-4)
+
+
+@pytest.mark.parametrize("common", [300_000, 50])
+def test_every_word_is_predicted_from_four_words_before(spark, monkeypatch, common):
+    # Each of 1,500 equally frequent words is told by the word four places before it alone.
+    monkeypatch.setattr(language_model.common_words, "__defaults__", (common,))
+    monkeypatch.setattr(language_model, "PART_TOKENS", 40_000)
+    rng = random.Random(1)
+    texts = [" ".join(f"{kind}{n}" if kind else rng.choice("xyz") for kind in ("a", "", "", "", "b"))
+             for n in range(750) for _ in range(40)]
+    docs = frame(spark, texts)
+    rows = language_model.score_texts(docs, F.col("doc_id") % 10 != 0).where("doc_id % 10 = 0").collect()
+    gain = sum(r.score - r.base_score for r in rows) / len(rows)
+    assert gain > 2
 
 
 def test_components_equal_a_plain_search(spark):
