@@ -2,7 +2,7 @@
 
 A byte-pair vocabulary spends few tokens on words and identifiers and many on random
 strings, so a low number of characters per token marks text that nobody would write by
-hand. Digests, UUIDs and plain identifiers are excluded before the test.
+hand. Digests, UUIDs, numbers and identifiers made of words are excluded.
 """
 
 from __future__ import annotations
@@ -28,8 +28,10 @@ CANDIDATE = re.compile(rb"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}")
 DIGEST_LENGTHS = frozenset({32, 40, 56, 64, 96, 128})
 UUID = re.compile(rb"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 ALL_HEX = re.compile(rb"[0-9a-f]+|[0-9A-F]+")
-# Words joined by - _ or /, or in camel case, each with at most a short number behind it.
-IDENTIFIER = re.compile(rb"([A-Za-z]?[a-z]{2,}[0-9]{0,4}|[A-Z]{2,}[0-9]{0,4}|[0-9]{1,8}|[/_-])+")
+# Words in camel case and numbers, joined by separators; a number stands alone or behind a word.
+IDENTIFIER = re.compile(rb"([A-Za-z]*[0-9]{0,8}([/+_-]|$))+")
+WORD = re.compile(rb"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+MIN_WORD_CHARS = 3                     # per token of each word, and per word of an identifier
 
 # Split pattern of the byte-level vocabulary.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,10 +51,19 @@ def load_encoding(path: str):
 
 
 def is_known(text: bytes) -> bool:
-    """True for digests, UUIDs, numbers and identifiers, which are no secrets by themselves."""
+    """True for digests, UUIDs and numbers, which are no secrets by themselves."""
     text = text.rstrip(b"=")
-    return bool((len(text) in DIGEST_LENGTHS and ALL_HEX.fullmatch(text)) or UUID.fullmatch(text)
-                or IDENTIFIER.fullmatch(text) or text.isdigit() or text.isalpha())
+    return bool((len(text) in DIGEST_LENGTHS and ALL_HEX.fullmatch(text)) or UUID.fullmatch(text) or text.isdigit())
+
+
+def is_identifier(text: bytes, encoding) -> bool:
+    """True for words joined by separators or camel case, when each takes few tokens."""
+    text = text.rstrip(b"=")
+    if not IDENTIFIER.fullmatch(text):
+        return False
+    words = WORD.findall(text)
+    return sum(map(len, words)) >= MIN_WORD_CHARS * len(words) and all(
+        len(encoding.encode_ordinary(w.decode().lower())) <= max(1, len(w) // MIN_WORD_CHARS) for w in words)
 
 
 def find_secrets(text: bytes, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
@@ -70,7 +81,8 @@ def find_secrets(text: bytes, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN)
         known = list(found)
         for m in CANDIDATE.finditer(text):
             if (not is_known(m[0]) and all(m.end() <= s or m.start() >= e for s, e, _ in known)
-                    and len(m[0]) <= max_ratio * len(encoding.encode_ordinary(m[0].decode()))):
+                    and len(m[0]) <= max_ratio * len(encoding.encode_ordinary(m[0].decode()))
+                    and not is_identifier(m[0], encoding)):
                 found.append((m.start(), m.end(), 3))
     return sorted(found, key=lambda x: (x[0], x[2]))
 
