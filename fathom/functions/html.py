@@ -19,6 +19,7 @@ from collections import Counter
 
 VOID = frozenset("area base basefont bgsound br col command embed frame hr image img input isindex "
                  "keygen link meta param source track wbr".split())
+CODE = ("pre", "code")
 RAW_TEXT = frozenset(("script", "style"))
 ESCAPABLE_RAW_TEXT = frozenset(("title", "textarea"))
 
@@ -69,7 +70,7 @@ def _raw_text_end(text: str, pos: int, name: str) -> tuple[int, int]:
 
 class PageFacts:
     __slots__ = ("title", "meta_title", "description", "robots", "canonical_href", "hrefs",
-                 "region", "region_start", "region_end", "texts")
+                 "region", "region_start", "region_end", "texts", "lang", "code")
 
     def __init__(self):
         self.title = None            # text of the first <title>, or None when there is none
@@ -82,6 +83,8 @@ class PageFacts:
         self.region_start = None
         self.region_end = None
         self.texts = []              # (offset, decoded text) of text outside script/style
+        self.lang = None             # lang attribute of the first <html> ('' if it has none)
+        self.code = []               # [start, end] of the outermost <pre> and <code> elements
 
     def region_html(self, page: str) -> str | None:
         if self.region is None:
@@ -111,6 +114,8 @@ def read_page(page: str) -> PageFacts:
         open_names[el[0]] -= 1
         if el[2] is not None:
             found[el[2]][1] = end
+        if el[0] in CODE and not any(open_names[c] for c in CODE):
+            facts.code[-1][1] = end
 
     def text(off: int, raw: str):
         if raw:
@@ -194,6 +199,10 @@ def read_page(page: str) -> PageFacts:
                 if href and not nofollow and href not in seen_hrefs:
                     seen_hrefs.add(href)
                     facts.hrefs.append(href)
+            elif name == "html" and facts.lang is None:
+                facts.lang = attrs.get("lang", "")
+            elif name in CODE and not any(open_names[c] for c in CODE):
+                facts.code.append([lt, n])
             pos = m.end()
             if name in VOID:
                 if role is not None:
@@ -232,6 +241,11 @@ def clean(value: str | None) -> str | None:
     return value or None
 
 
+def primary_language(value: str | None) -> str | None:
+    """Primary part of a language tag, lower-case ('en' for 'en-US'); None when blank."""
+    return clean(value.strip().lower().split("-", 1)[0]) if value else None
+
+
 def page_title(f: PageFacts) -> str | None:
     return clean(f.title) or clean(f.meta_title)
 

@@ -81,11 +81,14 @@ _PY_INLINE = re.compile(_INLINE_TAG, re.I)
 _PY_OTHER = re.compile(_OTHER_TAG)
 
 
-def py_clean_html(content: str | None) -> str | None:
-    """Plain-Python twin of `clean_html`, used by tests as an independent check."""
-    if content is None:
-        return None
+def plain_text(content: str) -> str:
+    """Text of an HTML fragment by the rules of `clean_html`, untrimmed and in its own letter case."""
     out = _PY_MARKUP.sub("", content)
     out = _PY_INLINE.sub("", out)
     out = _PY_OTHER.sub("\n", out)
-    return html.unescape(out).strip().lower()
+    return html.unescape(out)
+
+
+def py_clean_html(content: str | None) -> str | None:
+    """Plain-Python twin of `clean_html`, used by tests as an independent check."""
+    return None if content is None else plain_text(content).strip().lower()

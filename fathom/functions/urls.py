@@ -242,6 +242,30 @@ def resolve(href: str, base: Url | None) -> Url | None:
     return _relative(_slashes(s), base)
 
 
+def other_scheme_url(href: str) -> str | None:
+    """An absolute URL whose scheme is not one that is fetched (`urn:`, `file:`, `app://`), in
+    the form browsers write it; None for anything else."""
+    s = _TAB_NL.sub("", href.strip("".join(chr(c) for c in range(0x21))))
+    m = _SCHEME.match(s)
+    scheme = m.group(1).lower() if m else "http"
+    if scheme in SPECIAL_SCHEMES - {"file"}:
+        return None
+    rest, query, fragment = _split_rest(_slashes(s[m.end():]) if scheme == "file" else s[m.end():])
+    authority = ""
+    if rest.startswith("//"):
+        host, slash, path = rest[2:].partition("/")
+        if any(c in " <>^|" for c in host):
+            return None
+        authority, rest = "//" + _encode(host, set()), slash + path
+    elif scheme == "file":
+        authority, rest = "//", "/" + rest.lstrip("/")
+    # A path without a leading slash is opaque: only characters outside ASCII are encoded.
+    path = _normalize_path(rest[1:].split("/")) if rest.startswith("/") else "".join(
+        c if " " <= c <= "~" else _encode(c, set()) for c in rest)
+    return (f"{scheme}:{authority}{path}" + ("" if query is None else "?" + _encode(query, set(' "#<>')))
+            + ("" if fragment is None else "#" + _encode(fragment, _FRAGMENT_ESCAPE)))
+
+
 def _relative(s: str, base: Url) -> Url | None:
     if s.startswith("//"):
         return _authority(base.scheme, s)

@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.operators import advanced, authority, code_search
 from fathom.operators import captures as cap
 from fathom.operators import documents as docs_op
 from fathom.operators import extract
@@ -476,6 +477,49 @@ def update_documents(spark: SparkSession, root: str) -> DataFrame:
     return docs_op.live(snap).select(*docs_op.DOC_COLUMNS, "content_cleaned")
 
 
+def _reindexed(spark: SparkSession, root: str, version: int = 2) -> str:
+    """Publish the collection rebuilt from every capture, also of pages that look unchanged."""
+    unknown = tables.frontier(spark, root).withColumns({"etag": F.lit(None).cast("string"),
+                                                        "last_modified": F.lit(None).cast("timestamp")})
+    out = cut(crawl.capture_outcomes(_sites(spark, root), unknown, tables.captures(spark, root)))
+    docs, rejects = docs_op.update_documents(tables.documents(spark, root), out, version)
+    return store.write_tables(spark, work_dir(spark, "reindexed"), {"documents": docs, "rejects": rejects})
+
+
+def reindex_documents(spark: SparkSession, root: str, version: int = 2) -> DataFrame:
+    """Rebuild the document collection from stored captures after the extraction changed to
+    `version`, also for pages that look unchanged, with each page's language."""
+    docs = docs_op.live(store.read_table(spark, _reindexed(spark, root, version), "documents"))
+    return docs.select(*docs_op.DOC_COLUMNS, "content_cleaned", *docs_op.REINDEX_COLUMNS)
+
+
+def advanced_search(spark: SparkSession, root: str, language: str | None = "en") -> DataFrame:
+    """Answer the logged queries with exact phrases in quotes and `site:` and `lang:` filters over
+    the rebuilt collection, by default only with documents in the reader's language."""
+    docs = docs_op.live(store.read_table(spark, _reindexed(spark, root), "documents"))
+    index = index_store.build_positional_index(spark, docs, work_dir(spark, "search-index"))
+    return advanced.advanced_search(tables.queries(spark, root), index.postings, index.positions, index.terms,
+                                    index.docs, index.n_docs, index.avg_len, language)
+
+
+def search_code(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents whose code samples hold each logged query most often, as it stands."""
+    docs = docs_op.live(store.read_table(spark, _updated_docs(spark, root), "documents"))
+    path = code_search.write_code_index(spark, docs, work_dir(spark, "code-index"))
+    return code_search.search_code(spark, tables.queries(spark, root), docs, path)
+
+
+def rank_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Authority of every page and link target: how many important pages link to it."""
+    scraped = _all_outcomes(spark, root).where("outcome = 'scraped'")
+    # Only a page's latest capture gives links.
+    latest = scraped.groupBy("norm_url").agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
+    links = crawl.round_links(scraped.join(latest.select("response_id"), "response_id", "left_semi"), _sites(spark, root))
+    linked = links.join(latest, "response_id").select(
+        F.col("norm_url").alias("source"), F.concat(F.lit("https://"), "host", "path").alias("target"))
+    return authority.rank_pages(latest.select(F.col("norm_url").alias("url")), linked)
+
+
 def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:
     """Update a stored index with the documents changed by all captures, without a
     full rebuild; returns the refreshed postings."""

@@ -23,6 +23,9 @@ from fathom.session import cut
 # Namespace of document ids (a UUID): ids must equal those of existing collections.
 DOC_NAMESPACE = "1f0365d8-2a44-6ef0-a5ff-7804559ef9c4"
 
+# Columns of a rebuilt collection: the page's language and the version of the extraction.
+REINDEX_COLUMNS = ["language", "index_version"]
+
 DOC_COLUMNS = ["doc_id", "canonical_url", "title", "description", "etag", "last_scraped", "last_updated"]
 
 
@@ -37,14 +40,15 @@ def uuid5(name: Column, namespace: str = DOC_NAMESPACE) -> Column:
                        F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12))
 
 
-def build_documents(scraped: DataFrame) -> DataFrame:
+def build_documents(scraped: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One document per 'scraped' outcome: id from the canonical URL, last_scraped the
-    fetch time, last_updated the GET Last-Modified, source_url the page's own URL."""
+    fetch time, last_updated the GET Last-Modified, source_url the page's own URL.
+    Columns named in `extra` are kept."""
     return scraped.where(F.col("outcome") == "scraped").select(
         "response_id", "url_id", uuid5(F.col("canonical_url")).alias("doc_id"), "canonical_url",
         "title", "description", "etag", F.col("fetched_at").alias("last_scraped"),
         F.col("last_modified").alias("last_updated"), F.col("norm_url").alias("source_url"),
-        "content")
+        "content", *extra)
 
 
 def split_rejects(docs: DataFrame) -> DataFrame:
@@ -57,6 +61,11 @@ def split_rejects(docs: DataFrame) -> DataFrame:
 def _events(existing: DataFrame, incoming: DataFrame, deletes: DataFrame | None) -> DataFrame:
     payload = ["canonical_url", "title", "description", "etag", "last_scraped", "last_updated", "content",
                "content_cleaned"]
+    for c in REINDEX_COLUMNS:
+        if c in incoming.columns:
+            payload.append(c)
+            if c not in existing.columns:
+                existing = existing.withColumn(c, F.lit(None).cast(incoming.schema[c].dataType))
     if "content_cleaned" not in existing.columns:
         existing = existing.withColumn("content_cleaned", F.lit(None).cast("string"))
     if "content_cleaned" not in incoming.columns:
@@ -133,10 +142,17 @@ def live(resolved: DataFrame) -> DataFrame:
     return resolved.where(~F.col("deleted"))
 
 
-def update_documents(existing: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def update_documents(existing: DataFrame, outcomes: DataFrame,
+                     version: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(collection with tombstones, rejected documents) after applying every scraped
-    outcome: build, reject, upsert, delete aliases; content_cleaned of the winners."""
-    docs = split_rejects(build_documents(outcomes))
+    outcome: build, reject, upsert, delete aliases; content_cleaned of the winners.
+
+    With `version`, documents built from outcomes also record it as `index_version`, and
+    their page's `language`; both are null for documents kept as they were."""
+    docs = build_documents(outcomes, () if version is None else ("language",))
+    if version is not None:
+        docs = docs.withColumn("index_version", F.lit(version))
+    docs = split_rejects(docs)
     accepted = docs.where("accepted")
     rejected = docs.where(~F.col("accepted")).select("response_id", "url_id", "doc_id", "reason",
                                                      "source_url")

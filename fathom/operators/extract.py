@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fathom.functions import html as H
-from fathom.functions.urls import parse_absolute, resolve
+from fathom.functions.urls import other_scheme_url, parse_absolute, resolve
 
 LINK = T.StructType([
     T.StructField("pos", T.IntegerType()),
@@ -38,6 +38,7 @@ FACTS = T.StructType([
     T.StructField("content", T.StringType()),
     T.StructField("content_text", T.StringType()),
     T.StructField("canonical_url", T.StringType()),
+    T.StructField("language", T.StringType()),
     T.StructField("hrefs", T.ArrayType(T.StringType())),
     T.StructField("links", T.ArrayType(LINK)),
 ])
@@ -69,8 +70,7 @@ def _facts_row(response_id, base_url, body, header_nofollow) -> dict:
     if f.canonical_href is not None and base_url:
         base = parse_absolute(base_url)
         u = resolve(f.canonical_href, base) if base is not None else None
-        if u is not None:
-            canonical = u.href()
+        canonical = (u.href() if u is not None else other_scheme_url(f.canonical_href)) or base_url
     follow = not (bool(header_nofollow) or meta_nofollow)
     hrefs = list(f.hrefs) if follow else []
     return {
@@ -84,6 +84,7 @@ def _facts_row(response_id, base_url, body, header_nofollow) -> dict:
         "content": f.region_html(body),
         "content_text": f.region_text(),
         "canonical_url": canonical,
+        "language": H.primary_language(f.lang),
         "hrefs": hrefs,
         "links": _resolve_links(hrefs, base_url),
     }

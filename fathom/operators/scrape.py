@@ -79,6 +79,7 @@ def classify(fetched: DataFrame, default_age: int = DEFAULT_AGE_SECONDS) -> Data
         payload(F.col("title")).alias("title"),
         payload(F.col("description")).alias("description"),
         payload(F.col("canonical_url")).alias("canonical_url"),
+        payload(F.col("language")).alias("language"),
         payload(F.col("content")).alias("content"),
         payload(F.col("region")).alias("region"),
         payload(F.col("links")).alias("links"),

@@ -10,6 +10,7 @@ Layout of an index folder:
                all files instead of filling one)
     terms/     term, df
     corpus/    n_docs, avg_len (one row)
+    positions/ term, doc_id, positions; only in an index built for phrase search
     _published written last; readers ignore a folder without it
 
 Searches read only these stores. Documents are cleaned once, when the docs
@@ -19,13 +20,14 @@ store is written; postings and statistics are derived from that stored text.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fathom.operators import index as ix
 from fathom.operators import search as srch
+from fathom.operators.advanced import positional_postings
 from fathom.plans.store import is_published, mark_published
 
 DOC_FIELDS = ["doc_id", "canonical_url", "title", "description", "last_scraped", "content_cleaned"]
@@ -40,6 +42,7 @@ class SearchIndex:
     terms: DataFrame
     n_docs: int
     avg_len: float
+    positions: DataFrame | None = None
 
 
 def _write_postings(postings: DataFrame, path: str) -> None:
@@ -48,9 +51,9 @@ def _write_postings(postings: DataFrame, path: str) -> None:
     postings.sortWithinPartitions("term", "doc_id").write.mode("overwrite").parquet(path)
 
 
-def write_index_tables(spark: SparkSession, docs_cleaned: DataFrame, path: str) -> None:
+def write_index_tables(spark: SparkSession, docs_cleaned: DataFrame, path: str, fields=tuple(DOC_FIELDS)) -> None:
     """Write docs, postings, terms and corpus of the cleaned documents, then the marker."""
-    (docs_cleaned.select(*DOC_FIELDS).sortWithinPartitions("doc_id")
+    (docs_cleaned.select(*fields).sortWithinPartitions("doc_id")
      .write.mode("overwrite").parquet(os.path.join(path, "docs")))
     stored = spark.read.parquet(os.path.join(path, "docs"))
     _write_postings(ix.build_postings(stored), os.path.join(path, "postings"))
@@ -66,6 +69,15 @@ def build_search_index(spark: SparkSession, documents: DataFrame, path: str) ->
     return open_index(spark, path)
 
 
+def build_positional_index(spark: SparkSession, docs_cleaned: DataFrame, path: str) -> SearchIndex:
+    """Build an index of cleaned documents that also finds phrases and knows languages."""
+    write_index_tables(spark, docs_cleaned, path, fields=[*DOC_FIELDS, "language"])
+    index = open_index(spark, path)
+    (positional_postings(index.docs).sortWithinPartitions("term")
+     .write.mode("overwrite").parquet(os.path.join(path, "positions")))
+    return replace(index, positions=spark.read.parquet(os.path.join(path, "positions")))
+
+
 def open_index(spark: SparkSession, path: str) -> SearchIndex:
     """Open a published index folder."""
     if not is_published(spark, path):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fathom.functions.urls import parse_absolute, resolve
+from fathom.functions.urls import other_scheme_url, parse_absolute, resolve
 
 BASE = "https://docs.test/guide/intro"
 
@@ -34,3 +34,10 @@ def test_resolution(href, want):
                                   "https://docs.test:99999/", "https://", "data:text/plain,x"])
 def test_unresolvable_or_not_crawlable(href):
     assert resolve(href, parse_absolute(BASE)) is None
+
+
+def test_canonical_links_keep_other_schemes():
+    assert other_scheme_url(" URN:isbn:0-395 ") == "urn:isbn:0-395"
+    assert other_scheme_url("app://Host/a/../b c?q#f") == "app://Host/b%20c?q#f"
+    assert other_scheme_url("file:/a/./b") == "file:///a/b"
+    assert other_scheme_url("https://a.test/") is other_scheme_url("/path") is other_scheme_url("") is None
