@@ -24,6 +24,7 @@ from fathom.operators import links as ln
 from fathom.operators import scrape as sc
 from fathom.operators import screening as scr
 from fathom.operators import search as srch
+from fathom.operators import semantic
 from fathom.operators import stats as st
 from fathom.operators.captures import DEFAULT_NOW
 from fathom.plans import crawl, index_store, store
@@ -509,6 +510,12 @@ def search_code(spark: SparkSession, root: str) -> DataFrame:
     return code_search.search_code(spark, tables.queries(spark, root), docs, path)
 
 
+def semantic_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to each logged query by learned text vectors."""
+    path = semantic.write_vector_index(spark, _index(spark, root).postings, work_dir(spark, "vectors"))
+    return semantic.semantic_search(spark, tables.queries(spark, root), path)
+
+
 def rank_pages(spark: SparkSession, root: str) -> DataFrame:
     """Authority of every page and link target: how many important pages link to it."""
     scraped = _all_outcomes(spark, root).where("outcome = 'scraped'")
