@@ -6,6 +6,7 @@ import os
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -43,6 +44,20 @@ def map_texts(docs: DataFrame, make, schema: str, keep=("doc_id",), rows: int =
     return docs.select(*keep, "text").mapInArrow(run, out)
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """(row, text): all columns but `text` in one struct, so that none can clash with a new column."""
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns) if c != "text"]
+    return docs.select(F.struct(F.col("text").isNull().alias("no_text"), *others).alias("row"), "text")
+
+
+def unpacked(rows: DataFrame, new_text: str, columns: list[str]) -> DataFrame:
+    """The rows of `packed` with their former columns and the text in column `new_text`; null texts
+    stay null, and `n_chars`, where present, is recounted."""
+    text = F.when(~F.col("row.no_text"), F.col(new_text))
+    new = {"text": text, "n_chars": F.coalesce(F.length(text), F.lit(0)).cast("long")}
+    return rows.select(*[(new[c] if c in new else F.col(f"row.c{i}")).alias(c) for i, c in enumerate(columns)])
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the session's shared work folder and return the table read back, so
     later steps neither recompute it nor depend on the executors that made it."""

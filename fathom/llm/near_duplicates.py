@@ -98,7 +98,7 @@ def estimate(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarra
     return similarity[np.arange(len(a)), fit.argmax(1)]
 
 
-def sketch(docs: DataFrame, words_each: int) -> DataFrame:
+def sketch(docs: DataFrame, words_each: int, keep=("doc_id",)) -> DataFrame:
     """`n_shingles`, `set_id` (equal for equal sets) and `buckets` of every document; texts
     without words have no set and no buckets."""
     def compute(texts):
@@ -106,7 +106,7 @@ def sketch(docs: DataFrame, words_each: int) -> DataFrame:
         return {"n_shingles": [len(s) for s in sets],
                 "set_id": [_set_id(s) if len(s) else None for s in sets],
                 "buckets": [band_keys(registers(s)) if len(s) else None for s in sets]}
-    return map_texts(docs, lambda: compute, "n_shingles long, set_id long, buckets array<long>")
+    return map_texts(docs, lambda: compute, "n_shingles long, set_id long, buckets array<long>", keep)
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -303,9 +303,17 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates (that with the smallest id), with all its
-    columns. Of rows that repeat an id one stays, unless their texts belong to different groups."""
-    groups = near_duplicate_groups(docs, words_each, percent)
-    gone = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("gone"))
-    left = docs.join(gone.distinct(), F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
-    return left.dropDuplicates(["doc_id"]) if left.columns == ["doc_id"] else left.dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates (that with the smallest id; without ids, any), with all
+    its columns. Rows are told apart by id and text: of rows that repeat both, one stays, and a different
+    text with the same id, or without id, stays unless it has a near duplicate of its own."""
+    version = F.xxhash64("text")
+    sketched = saved(sketch(docs.select("doc_id", "text", version.alias("version")), words_each, ("doc_id", "version")),
+                     "sketches")
+    linked = link_sets(docs, sketched, words_each, percent)
+    rows = (sketched.where("set_id is not null").select("doc_id", "version", "set_id").distinct()
+            .join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "version")
+    first = rows.groupBy("component").agg(F.min(name).alias("first"))
+    gone = saved(rows.join(first, "component").where(~F.col("first").eqNullSafe(name)).select("doc_id", "version"), "gone")
+    left = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]) & (F.xxhash64(docs["text"]) == gone["version"]), "left_anti")
+    return left.dropDuplicates(["doc_id", "text"])

@@ -1,13 +1,16 @@
 """Encoding and decoding with a SentencePiece vocabulary.
 
 An Aho-Corasick automaton over the pieces reports, at each position of a text, every piece that
-ends there (the node's own piece and, along its output links, all shorter ones). One pass relaxes
-the best score of each position from these matches, which is the Viterbi segmentation. Characters
-without a piece fall back to bytes, so every text decodes to itself.
+ends there (the node's own piece and, along its output links, all shorter ones). One pass settles
+from these matches how the text up to each position is segmented. In a unigram model, scores are log
+probabilities and the best sum wins, which is the Viterbi segmentation. In a BPE model, scores order
+merges: of the pieces that end at a position, the right one is that which merging leaves apart from
+the piece before it. Characters without a piece fall back to bytes, so every text decodes to itself.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from array import array
 from collections.abc import Iterator
@@ -51,9 +54,42 @@ class PieceCodec:
         self.automaton.make_automaton()
         self.unknown = min(scores) - UNKNOWN_PENALTY
         self.whole = crossing  # a piece spans two chunks: segment texts as a whole
+        # Merge ranks are whole numbers, log probabilities aren't.
+        self.merges = all(s == int(s) for s in scores)
+        self.scores = {p: s for p, (_, s, _) in self.automaton.items()}
+        self.texts = {i: p for p, (_, _, i) in self.automaton.items()} | {-1: ""}
+        self.apart = Remembered(self._stay_apart)
         self.chunks = Remembered(lambda chunk: array("i", self.segment(chunk)).tobytes())
 
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether merging the characters of two pieces, the best-scoring neighbours first, gives these two.
+        The first one may be none; `pair` is its id plus 1, times the number of pieces, plus the second one's id."""
+        left, right = divmod(pair, len(self.bytes_of))
+        pieces = [self.texts[left - 1], self.texts[right]]
+        parts = [c for p in pieces for c in p]
+        while len(parts) > 1:
+            merged = [self.scores.get(a + b, -math.inf) for a, b in zip(parts, parts[1:], strict=False)]
+            best = max(merged)
+            if best == -math.inf:
+                break
+            at = merged.index(best)
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return parts == [p for p in pieces if p]
+
     def segment(self, text: str) -> list[int]:
+        """Ids of the segmentation of a text."""
+        return self._segment_merged(text) if self.merges else self._segment_scored(text)
+
+    def _segment_merged(self, text: str) -> list[int]:
+        start, last = list(range(-1, len(text))), [-1] * (len(text) + 1)
+        apart, n = self.apart, len(self.bytes_of)
+        for at, (length, _, piece) in self.automaton.iter(text):
+            begin = at + 1 - length
+            if apart[(last[begin] + 1) * n + piece]:
+                start[at + 1], last[at + 1] = begin, piece
+        return self._read_back(text, start, last)
+
+    def _segment_scored(self, text: str) -> list[int]:
         """Ids of the best-scoring segmentation; of equal ones, that with the longest last piece."""
         best, start, last = [0.0] * (len(text) + 1), list(range(-1, len(text))), [-1] * (len(text) + 1)
         done, unknown = 0, self.unknown
@@ -65,6 +101,10 @@ class PieceCodec:
             total, begin = best[end - length] + score, end - length
             if total > best[end] or total == best[end] and begin < start[end]:
                 best[end], start[end], last[end] = total, begin, piece
+        return self._read_back(text, start, last)
+
+    def _read_back(self, text: str, start: list[int], last: list[int]) -> list[int]:
+        """Ids from the last piece (-1: none) of each position and where it starts."""
         ids, at = [], len(text)
         while at:
             begin = start[at]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fathom.llm.batches import read_documents, saved
+from fathom.llm.batches import packed, read_documents, saved, unpacked
 
 LENGTH = 100
 GRAM = 50
@@ -254,8 +254,5 @@ def repeats_report(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages cut from `text` and `n_chars`, where present,
     recounted. All rows stay, also those whose text is then empty; null texts stay null."""
-    others = [c for c in docs.columns if c != "text"]
-    cut = cut_repeats(docs.withColumn("was_null", F.col("text").isNull()), [*others, "was_null"])
-    text = F.when(~F.col("was_null"), F.col("kept_text"))
-    new = {"text": text, "n_chars": F.coalesce(F.length(text), F.lit(0)).cast("long")}
-    return cut.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    ids = F.col("row")[f"c{docs.columns.index('doc_id')}"]
+    return unpacked(cut_repeats(packed(docs).withColumn("doc_id", ids), ("row",)), "kept_text", docs.columns)

@@ -14,7 +14,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fathom.llm.batches import map_texts, read_documents, tokenizer_file
+from fathom.llm.batches import map_texts, packed, read_documents, tokenizer_file, unpacked
 
 KINDS = ("assign", "access", "hex", "random")
 KEYWORDS = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
@@ -67,8 +67,8 @@ def is_identifier(text: bytes, encoding) -> bool:
 
 
 def find_secrets(text: bytes, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN) -> list[tuple[int, int, int]]:
-    """Spans (start, end, index into KINDS) in bytes, sorted; a random string that overlaps
-    a pattern match is reported as the pattern only."""
+    """Spans (start, end, index into KINDS) in bytes, sorted; a random string inside a pattern
+    match is reported as the pattern only."""
     found = []
     low = text.lower()
     if any(k in low for k in KEYWORDS):
@@ -78,9 +78,11 @@ def find_secrets(text: bytes, encoding, max_ratio: float = MAX_CHARS_PER_TOKEN)
     if b"1" * 24 in text.translate(_HEX_CLASS):
         found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     if max(map(len, text.split()), default=0) >= 20:
-        known = list(found)
+        known, at, reach = sorted(found), 0, 0
         for m in CANDIDATE.finditer(text):
-            if (not is_known(m[0]) and all(m.end() <= s or m.start() >= e for s, e, _ in known)
+            while at < len(known) and known[at][0] <= m.start():
+                reach, at = max(reach, known[at][1]), at + 1
+            if (m.end() > reach and not is_known(m[0])
                     and len(m[0]) <= max_ratio * len(encoding.encode_ordinary(m[0].decode()))
                     and not is_identifier(m[0], encoding)):
                 found.append((m.start(), m.end(), 3))
@@ -127,12 +129,7 @@ def redact_secrets(docs: DataFrame, vocabulary: str, mask: str = "[secret]") ->
             return b"".join([*out, text[at:]]).decode()
         return lambda texts: {"redacted": [clean(t) for t in texts]}
 
-    columns = [c for c in docs.columns if c != "text"]
-    out = map_texts(docs.withColumn("was_null", F.col("text").isNull()), make, "redacted string",
-                    [*columns, "was_null"])
-    text = F.when(~F.col("was_null"), F.col("redacted"))
-    new = {"text": text, "n_chars": F.coalesce(F.length(text), F.lit(0)).cast("long")}
-    return out.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
+    return unpacked(map_texts(packed(docs), make, "redacted string", ("row",)), "redacted", docs.columns)
 
 
 def secret_report(spark: SparkSession, root: str) -> DataFrame:

@@ -70,6 +70,20 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_stay(spark):
+    a, b, c = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = [(1, a), (None, a), (None, b), (2, c), (2, a), (None, b)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, version string, gone string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == [(1, a), (2, c), (None, b)]
+
+
+def test_clashing_columns_survive_the_removal_of_repeats(spark):
+    names = ["key", "version", "marks", "kept", "spans", "was_null", "row", "text_id"]
+    docs = spark.createDataFrame([(1, "a b", *names)], "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    assert tuple(repeats.without_repeats(docs).first()) == (1, "a b", *names)
+
+
 def test_estimate_is_close():
     rng = np.random.default_rng(1)
     for shared in (100, 500, 900):
