@@ -8,9 +8,10 @@ maximum likelihood. Links are confirmed on the full sets.
 
 Equal sets are collapsed first, and no list of all pairs of a group is made. In a bucket, members
 are compared with a centre. By the triangle inequality, two linked documents lie at most 0.2 apart
-as seen from it, so those near the centre form its family and need no other centre. In a family,
-each document is confirmed against the one with the smallest id; only documents that are not linked
-to it meet the others, in blocks whose links are reduced to a spanning forest before they leave the task.
+as seen from it, so those near the centre form its family and need no other comparison there. The rest
+of a bucket is compared by registers. In a family, each document is confirmed against the one with the
+smallest id; only documents that are not linked to it meet the others. Both comparisons go in blocks of
+bounded size, whose links are reduced to a spanning forest before they leave the task.
 """
 
 from __future__ import annotations
@@ -33,10 +34,8 @@ TOP = (1 << 15) - 1        # largest register value
 # everything it can be linked with does too. They differ by the 0.2 that links may bridge and by
 # over three standard errors of the estimate.
 IN_FAMILY, ONLY_FAMILY = 0.15, 0.48
-MORE_CENTRES = 8           # growth of a bucket's centres per round
 BLOCK = 256                # sets compared at once
 LEAST_EQUAL = 64           # equal registers of linked sets: of 128, they expect 102 or more, give or take 5
-FAMILY_PART = 512          # documents of a family that one task compares with the others
 
 _SEED = np.random.default_rng(20240229)
 _FACTORS = _SEED.integers(0, 1 << 31, BANDS * ROWS, np.uint32)[:, None] * np.uint32(2) + np.uint32(1)
@@ -160,25 +159,49 @@ def confirm_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def find_families(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(set_id, family) of all sets that have something in common with another one; linked sets
     are in the same family. `members` holds (bucket, set_id, doc_id)."""
-    near, far, centres_each = [], members, 1
-    while not far.isEmpty():
-        slot = F.pmod("set_id", F.lit(centres_each))
-        centres = saved(far.groupBy("bucket", slot.alias("slot")).agg(
-            F.min_by("set_id", F.struct("doc_id", "set_id")).alias("centre")).select("bucket", "centre"), "centres")
-        pairs = (far.join(centres, "bucket").where("set_id != centre")
-                 .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
-        measured = saved(estimate_pairs(pairs, sets).where(F.col("likeness") >= IN_FAMILY), "related")
-        near.append(measured.select("a", "b"))
-        # Centres have met their whole bucket; sets close to one leave with it.
-        close = measured.where(F.col("likeness") >= ONLY_FAMILY)
-        gone = (centres.toDF("bucket", "a").join(close, "a").select("bucket", F.col("b").alias("set_id"))
-                .union(centres.toDF("bucket", "set_id"))).distinct()
-        far = saved(far.join(gone, ["bucket", "set_id"], "left_anti"), "members")
-        centres_each *= MORE_CENTRES
-    edges = members.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).limit(0)
-    for more in near:
-        edges = edges.union(more)
-    return connected_components(edges).toDF("set_id", "family")
+    centres = saved(members.groupBy("bucket").agg(F.min_by("set_id", F.struct("doc_id", "set_id")).alias("centre")), "centres")
+    pairs = (members.join(centres, "bucket").where("set_id != centre")
+             .select(F.col("centre").alias("a"), F.col("set_id").alias("b")).distinct())
+    measured = saved(estimate_pairs(pairs, sets).where(F.col("likeness") >= IN_FAMILY), "related")
+    # Centres have met their whole bucket; sets close to one leave with it.
+    close = measured.where(F.col("likeness") >= ONLY_FAMILY)
+    gone = (centres.toDF("bucket", "a").join(close, "a").select("bucket", F.col("b").alias("set_id"))
+            .union(centres.toDF("bucket", "set_id"))).distinct()
+    far = saved(members.join(gone, ["bucket", "set_id"], "left_anti").select("bucket", "set_id"), "members")
+    return connected_components(measured.select("a", "b").union(likely_links(far, sets))).toDF("set_id", "family")
+
+
+def likely_links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) that connect, within each bucket, all sets that agree in `LEAST_EQUAL` registers.
+    A bucket is compared in blocks, so a task never holds more than two of them."""
+    blocks = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(
+        "bucket", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    meeting = (members.join(blocks, "bucket").withColumn("own", own)
+               .select("bucket", "set_id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+               .select("bucket", "set_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+
+    def connect(table: pa.Table) -> pa.Table:
+        ids, regs = table.column("set_id").to_numpy(), _register_columns(table.column("registers"))
+        return _pairs(spanning_links(_equal_registers(regs, regs) >= LEAST_EQUAL, ids, ids))
+    return (meeting.join(sets.select("set_id", "registers"), "set_id").groupBy("bucket", "one", "two")
+            .applyInArrow(connect, "a long, b long"))
+
+
+def _register_columns(registers) -> np.ndarray:
+    """Registers of several sets, one column per set."""
+    return np.frombuffer(b"".join(registers.to_pylist()), np.int16).reshape(len(registers), -1).T.copy()
+
+
+def _equal_registers(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    equal = np.zeros((a.shape[1], b.shape[1]), np.uint8)
+    for x, y in zip(a, b, strict=True):
+        equal += x[:, None] == y
+    return equal
+
+
+def _pairs(links: list[tuple[int, int]]) -> pa.Table:
+    return pa.table([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)], names=["a", "b"])
 
 
 def link_blocks(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.ndarray:
@@ -196,18 +219,14 @@ def link_blocks(a: list[np.ndarray], b: list[np.ndarray], percent: int) -> np.nd
     return 100 * shared >= percent * (sizes[0][:, None] + sizes[1] - shared)
 
 
-def link_candidates(a: pa.StructArray, b: pa.StructArray, percent: int) -> np.ndarray:
+def link_candidates(a: pa.Table, b: pa.Table, percent: int) -> np.ndarray:
     """Which sets of `a` (rows) and `b` (columns) reach the similarity; a set is not linked to itself.
     Both hold set_id, registers and shingles.
 
     Only sets that agree with one of the other side in `LEAST_EQUAL` registers are compared in full."""
-    (ids_a, regs_a, sets_a), (ids_b, regs_b, sets_b) = a.flatten(), b.flatten()
-    other = ids_a.to_numpy()[:, None] != ids_b.to_numpy()
-    equal = np.zeros(other.shape, np.uint8)
-    for x, y in zip(*(np.frombuffer(b"".join(r.to_pylist()), np.int16).reshape(len(r), -1).T.copy()
-                      for r in (regs_a, regs_b)), strict=True):
-        equal += x[:, None] == y
-    likely = (equal >= LEAST_EQUAL) & other
+    sets_a, sets_b = a.column("shingles"), b.column("shingles")
+    other = a.column("set_id").to_numpy()[:, None] != b.column("set_id").to_numpy()
+    likely = (_equal_registers(*(_register_columns(x.column("registers")) for x in (a, b))) >= LEAST_EQUAL) & other
     linked = np.zeros(likely.shape, bool)
     rows, columns = np.flatnonzero(likely.any(1)), np.flatnonzero(likely.any(0))
     if len(rows):
@@ -239,28 +258,24 @@ def link_within_families(families: DataFrame, sets: DataFrame, first: DataFrame,
     links = saved(confirm_pairs(placed.where("set_id != centre").select(
         F.col("centre").alias("a"), F.col("set_id").alias("b")), sets, percent), "links")
 
-    alone = placed.where("set_id != centre").join(links.select(F.col("b").alias("set_id")), "set_id", "left_anti")
-    open_ = alone.select("family").distinct()
-    part = F.ceil(F.col("size") / FAMILY_PART)
-    block = F.pmod(F.hash("set_id"), F.ceil(F.col("size") / BLOCK).cast("int"))
-
-    def blocks(rows, part_of):
-        data = rows.join(sets, "set_id")
-        return (data.withColumn("part", part_of).groupBy("family", "part", block.alias("block"))
-                .agg(F.collect_list(F.struct("set_id", "registers", "shingles")).alias("sets")).drop("block"))
-
-    asking = blocks(alone, F.pmod(F.xxhash64("set_id"), part))
-    asked = blocks(placed.join(open_, "family", "left_semi"), F.explode(F.sequence(F.lit(0).cast("long"), part - 1)))
-    meeting = asking.join(asked.withColumnRenamed("sets", "others"), ["family", "part"]).select("sets", "others")
-
-    def run(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                a, b = batch.column(0)[i].values, batch.column(1)[i].values
-                found = spanning_links(link_candidates(a, b, percent), *(x.field("set_id").to_pylist() for x in (a, b)))
-                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)],
-                                                 names=["a", "b"])
-    return links.union(meeting.mapInArrow(run, "a long, b long"))
+    alone = saved(placed.where("set_id != centre").join(links.select(F.col("b").alias("set_id")), "set_id", "left_anti"), "alone")
+    open_ = alone.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("askers"), F.ceil(F.first("size") / BLOCK).alias("asked"))
+
+    def dealt(rows, own, other):
+        """Each set with its own block and, one row each, the blocks of the other side."""
+        columns = [F.col(c).alias(c) for c in ("family", "set_id", "registers", "shingles")]
+        return (rows.select("set_id", "family").join(open_, "family").join(sets, "set_id")
+                .select(*columns, F.pmod(F.xxhash64("set_id"), F.col(own)).alias("own"),
+                        F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias("other")))
+
+    def connect(asking: pa.Table, asked: pa.Table) -> pa.Table:
+        if not asking.num_rows or not asked.num_rows:
+            return _pairs([])
+        return _pairs(spanning_links(link_candidates(asking, asked, percent),
+                                     *(x.column("set_id").to_pylist() for x in (asking, asked))))
+    met = dealt(alone, "askers", "asked").groupBy("family", "own", "other").cogroup(
+        dealt(placed, "asked", "askers").groupBy("family", "other", "own")).applyInArrow(connect, "a long, b long")
+    return links.union(met)
 
 
 def link_sets(docs: DataFrame, sketched: DataFrame, words_each: int, percent: int) -> DataFrame:
