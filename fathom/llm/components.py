@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from fathom.llm.batches import saved
 
 
+TASK_EDGES = 1_000_000   # edges reduced to a forest in one task
+
+
 def spanning_edges(edges: DataFrame) -> DataFrame:
     """The edges (a, b) without those that, within their partition, join what earlier ones
     already connect. Components stay the same; what is left of a partition is a forest."""
@@ -37,11 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) of every node in `edges` (columns a, b); a component is named by its
     smallest node.
 
+    Edges are first reduced to forests, per partition and then for many partitions together.
     Every pass gives each node, and the node that its label names, the smallest label among its
     neighbours, and then follows labels one step further, so whole trees merge at once and long
     chains shrink quickly. Labels stay in Spark; the driver only learns whether a pass changed
     something."""
-    forest = saved(spanning_edges(edges), "forest")
+    parts = saved(spanning_edges(edges), "forest")
+    forest = spanning_edges(parts.coalesce(parts.count() // TASK_EDGES + 1))
     both = saved(forest.union(forest.select("b", "a")).distinct(), "edges")
     labels = saved(both.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("component")),
                    "labels")

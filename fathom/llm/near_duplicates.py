@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fathom.functions.joins import bounded_broadcast
 from fathom.llm.batches import map_texts, read_documents, saved
 from fathom.llm.components import connected_components
 
@@ -287,8 +288,9 @@ def link_sets(docs: DataFrame, sketched: DataFrame, words_each: int, percent: in
     members = saved(entries.join(crowded, "bucket"), "members")
     first = members.select("set_id", "doc_id").distinct()
     wanted = members.select(F.col("doc_id").alias("wanted")).distinct()
+    # Where the ids are few enough to broadcast, the texts are filtered without a shuffle.
     sets = saved(full_sets(docs.select("doc_id", "text").join(
-        wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi"), words_each), "sets")
+        bounded_broadcast(saved(wanted, "wanted")), F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi"), words_each), "sets")
     links = saved(link_within_families(find_families(members, sets), sets, first, percent), "links")
     return connected_components(links).toDF("set_id", "component")
 
