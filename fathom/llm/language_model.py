@@ -11,8 +11,8 @@ grows with the number of rare words, so most have a leaf of their own; those tha
 their smoothed share of its tokens, as has one unknown word, so all probabilities add up to 1.
 
 The weights are partitioned by the last word: each part learns from all training tokens
-that follow its words, then scores all tokens that do. The number of parts grows with the training
-tokens, and no task holds the weights of another part.
+that follow its words, then scores all tokens that do. The number of parts grows with the tokens to
+be scored, and no task holds the weights of another part.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ HISTORY = 4
 RARE = 1 << 31                         # word numbers from here on are hashes of rare words
 BEFORE = RARE - 1                      # stands for the words before a text
 MAX_COMMON = 300_000                   # words whose counts every task may hold
-PART_TOKENS = 8_000_000                # training tokens of one part of the weights
+PART_TOKENS = 8_000_000                # tokens of one part of the weights
 ROW_BITS = 20                          # each part has 2 ** ROW_BITS weights for each kind of feature
 BLOCK_TOKENS = 1 << 20                 # tokens that travel together
 BATCH_TOKENS = 1 << 16
@@ -245,19 +245,43 @@ def common_words(counts: DataFrame, most: int = MAX_COMMON) -> Vocabulary:
     return Vocabulary(words, n, numbers, sum(s["tokens"] for s in steps), sum(s["words"] for s in steps), least)
 
 
-def number_texts(docs: DataFrame, training: Column, v: Vocabulary, parts: int, keep) -> DataFrame:
-    """One row for each text, with its sums by word counts, and rows of packed tokens: for a block
-    of texts (`row` of its first) and a part of the weights, the text's place in the block times two,
-    plus one for training texts, the word's number and its history."""
+def number_texts(docs: DataFrame, training: Column, v: Vocabulary, keep) -> DataFrame:
+    """One row for each text: its number `row` (texts of one task follow each other), whether the
+    model learns from it, its sums by word counts, and the numbers of its words as bytes of equal weight."""
     shared = docs.sparkSession.sparkContext.broadcast(v)
-    kept = [T.StructField(c, docs.schema[c].dataType) for c in keep]
-    out = T.StructType([*kept, *T.StructType.fromDDL(
-        "row long, n_tokens long, n_common long, log_common double, rare array<long>, part int, tokens binary")])
+    new = T.StructType.fromDDL("row long, learn boolean, n_tokens long, n_common long, log_common double, "
+                               "rare array<long>, numbers binary")
+    out = T.StructType([*(T.StructField(c, docs.schema[c].dataType) for c in keep), *new])
     arrow = to_arrow_schema(out)
 
-    def rows(n, **columns):
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(n, f.type)
-                                           for f in arrow], schema=arrow)
+    def run(batches):
+        words, row = shared.value, TaskContext.get().partitionId() << 40
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                piece = batch.slice(at, 256)
+                found = []
+                for text, learn in zip(piece.column(len(keep)).cast(pa.binary()).to_pylist(),
+                                       piece.column(len(keep) + 1).to_pylist(), strict=True):
+                    h = word_hashes(text or b"")
+                    n, numbers = words.look_up(h)
+                    known = n > 0
+                    planes = numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T
+                    found.append((row, bool(learn), len(h), known.sum(), np.log10(n[known] + SMOOTHING).sum(),
+                                  h[~known], planes.tobytes()))
+                    row += 1
+                columns = [piece.column(i) for i in range(len(keep))] + list(zip(*found, strict=True))
+                yield pa.RecordBatch.from_arrays([c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type)
+                                                  for c, f in zip(columns, arrow, strict=True)], schema=arrow)
+
+    return docs.select(*keep, "text", training.alias("learn")).mapInArrow(run, out)
+
+
+def deal_tokens(numbered: DataFrame, v: Vocabulary, parts: int) -> DataFrame:
+    """The tokens for each part of the weights, in blocks of successive texts (`row` of the first): the
+    text's place in the block times two, plus one for training texts, the word's number and its history.
+
+    Histories are worked out from the stored numbers, so only the exchange by part holds them."""
+    shared = numbered.sparkSession.sparkContext.broadcast(v)
 
     def packed(first, held, learns):
         place = np.repeat(np.arange(len(held)) * 2 + np.array(learns, np.int64), list(map(len, held)))
@@ -267,34 +291,25 @@ def number_texts(docs: DataFrame, training: Column, v: Vocabulary, parts: int, k
         columns = np.stack([place, np.concatenate(held), *history])[:, order]
         found, starts = np.unique(part[order], return_index=True)
         data = [pack(c) for c in np.split(columns, starts[1:], axis=1)]
-        return rows(len(found), row=[first] * len(found), part=found, tokens=data)
+        return pa.RecordBatch.from_arrays([pa.array([first] * len(found), pa.int64()), pa.array(found, pa.int32()),
+                                           pa.array(data, pa.binary())], names=["row", "part", "tokens"])
 
     def run(batches):
-        words, row = shared.value, TaskContext.get().partitionId() << 40
-        first, size, held, learns = row, 0, [], []
+        first, size, held, learns = 0, 0, [], []
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                piece = batch.slice(at, 256)
-                sums = []
-                for text, learn in zip(piece.column(len(keep)).cast(pa.binary()).to_pylist(),
-                                       piece.column(len(keep) + 1).to_pylist(), strict=True):
-                    h = word_hashes(text or b"")
-                    n, numbers = words.look_up(h)
-                    known = n > 0
-                    sums.append((row, len(h), known.sum(), np.log10(n[known] + SMOOTHING).sum(), h[~known]))
-                    held.append(numbers)
-                    learns.append(bool(learn))
-                    row, size = row + 1, size + len(h)
-                    if size >= BLOCK_TOKENS:
-                        yield packed(first, held, learns)
-                        first, size, held, learns = row, 0, [], []
-                names = ("row", "n_tokens", "n_common", "log_common", "rare")
-                yield rows(len(sums), **dict(zip(names, zip(*sums, strict=True), strict=True)),
-                           **{c: piece.column(i) for i, c in enumerate(keep)})
+            for row, learn, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held and (size >= BLOCK_TOKENS or row != first + len(held)):
+                    yield packed(first, held, learns)
+                    size, held, learns = 0, [], []
+                first = first if held else row
+                planes = np.frombuffer(data, np.uint8).reshape(4, -1)
+                held.append(np.ascontiguousarray(planes.T).view("<u4")[:, 0].astype(np.int64))
+                learns.append(learn)
+                size += len(held[-1])
         if held:
             yield packed(first, held, learns)
 
-    return docs.select(*keep, "text", training.alias("learn")).mapInArrow(run, out)
+    return numbered.select("row", "learn", "numbers").mapInArrow(run, "row long, part int, tokens binary")
 
 
 def learn_and_score(blocks: list[tuple[int, bytes]], part: Part):
@@ -346,13 +361,14 @@ def score_texts(docs: DataFrame, training: Column, keep=("doc_id",)) -> DataFram
     counts = saved(count_words(docs.where(training)), "counts")
     v = common_words(counts)
     bits = Tree(v).bits
-    numbered = saved(number_texts(docs, training, v, -(-v.tokens // PART_TOKENS) or 1, keep), "numbered")
-    model = model_scores(numbered.where(F.col("part").isNotNull()).select("row", "part", "tokens"), v)
+    numbered = saved(number_texts(docs, training, v, keep), "numbered")
+    tokens = numbered.agg(F.sum("n_tokens")).first()[0] or 0
+    model = model_scores(deal_tokens(numbered, v, -(-tokens // PART_TOKENS) or 1), v)
 
     leaf = F.shiftrightunsigned("word", 64 - bits).alias("leaf")
     known = counts.where(F.col("n") < v.least)
     leaves = known.groupBy(leaf).agg((F.sum("n") + SMOOTHING * (F.count("*") + 1)).alias("mass"))
-    texts = numbered.where(F.col("part").isNull()).drop("part", "tokens")
+    texts = numbered.drop("learn", "numbers")
     log_n = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
     rare = (texts.select("row", F.explode("rare").alias("word")).join(known, "word", "left")
             .withColumn("leaf", leaf).join(leaves, "leaf", "left").groupBy("row")
