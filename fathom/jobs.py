@@ -21,6 +21,7 @@ from fathom.operators import extract
 from fathom.operators import frontier as fr
 from fathom.operators import index as ix
 from fathom.operators import links as ln
+from fathom.operators import page_reports, query_log
 from fathom.operators import scrape as sc
 from fathom.operators import screening as scr
 from fathom.operators import search as srch
@@ -516,15 +517,50 @@ def semantic_search(spark: SparkSession, root: str) -> DataFrame:
     return semantic.semantic_search(spark, tables.queries(spark, root), path)
 
 
-def rank_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Authority of every page and link target: how many important pages link to it."""
+def _page_links(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """(url of every scraped page, the links (source, target) that its latest capture holds)."""
     scraped = _all_outcomes(spark, root).where("outcome = 'scraped'")
-    # Only a page's latest capture gives links.
     latest = scraped.groupBy("norm_url").agg(F.max_by("response_id", F.struct("fetched_at", "response_id")).alias("response_id"))
     links = crawl.round_links(scraped.join(latest.select("response_id"), "response_id", "left_semi"), _sites(spark, root))
     linked = links.join(latest, "response_id").select(
         F.col("norm_url").alias("source"), F.concat(F.lit("https://"), "host", "path").alias("target"))
-    return authority.rank_pages(latest.select(F.col("norm_url").alias("url")), linked)
+    return latest.select(F.col("norm_url").alias("url")), linked
+
+
+def rank_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Authority of every page and link target: how many important pages link to it."""
+    return authority.rank_pages(*_page_links(spark, root))
+
+
+def broken_links(spark: SparkSession, root: str) -> DataFrame:
+    """Links between documentation pages whose target failed at its last visit."""
+    captures = cap.with_norm_url(cap.clean_captures(tables.captures(spark, root)))
+    return page_reports.broken_links(_page_links(spark, root)[1],
+                                     page_reports.last_visits(captures, _urls(spark, root)))
+
+
+def strip_boilerplate(spark: SparkSession, root: str, min_docs: int = 3, min_percent: float = 10) -> DataFrame:
+    """The searched text of every document without the lines that many pages of its host share;
+    publishes these lines."""
+    docs = docs_op.live(store.read_table(spark, _updated_docs(spark, root), "documents"))
+    lined = page_reports.with_host(docs).select(
+        "doc_id", "host", page_reports.text_lines(F.coalesce("content_cleaned", F.lit(""))).alias("lines"))
+    path = store.write_tables(spark, work_dir(spark, "boilerplate"), {
+        "common_lines": page_reports.common_lines(lined, min_docs, min_percent)})
+    return page_reports.strip_boilerplate(lined, store.read_table(spark, path, "common_lines"))
+
+
+def query_report(spark: SparkSession, root: str) -> DataFrame:
+    """How often each query was asked and how many documents answer it."""
+    idx = _index(spark, root)
+    return query_log.query_report(tables.queries(spark, root), idx.postings, idx.terms)
+
+
+def suggest_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """A better wording for logged queries that no document answers as typed."""
+    idx = _index(spark, root)
+    report = cut(query_log.query_report(tables.queries(spark, root), idx.postings, idx.terms))
+    return query_log.suggest_corrections(report, idx.postings, idx.terms)
 
 
 def refresh_search_index(spark: SparkSession, root: str) -> DataFrame:

@@ -145,3 +145,29 @@ def crawl_rounds(spark: SparkSession, sites: DataFrame, frontier: DataFrame, doc
         cur_docs = store.read_table(spark, out, "documents")
         now = now + step
     return published
+
+
+def compare_strategies(spark: SparkSession, sites: DataFrame, frontier: DataFrame, captures: DataFrame,
+                       now=DEFAULT_NOW, n: int = 1000, seed: int = 0, rounds: int = 7,
+                       default_age: int = DEFAULT_AGE_SECONDS) -> DataFrame:
+    """(strategy, round, targets, sites, first_visits, scraped, discovered) of daily rounds from `now`,
+    each strategy crawling on its own from the same frontier. Rounds without due URLs give zeros."""
+    rows = []
+    for name, strategy in (("random", "uniform"), ("random_by_url_base", "by_site")):
+        current = frontier
+        for k in range(rounds):
+            at = now + dt.timedelta(days=k)
+            batch = cut(STRATEGIES[strategy](fr.due_of_loaded_sites(current, sites, at), n, seed + k))
+            drawn = batch.agg(F.count(F.lit(1)), F.count_distinct("site_id"),
+                              F.count_if(F.col("last_check_time").isNull())).first()
+            scraped = discovered = 0
+            if drawn[0]:
+                outcomes = cut(round_outcomes(sites, current, captures, at, fr.resolve_targets(batch, sites), default_age))
+                scraped = outcomes.where("outcome = 'scraped'").count()
+                # Only the URLs that links add have no id yet.
+                following = cut(next_frontier(current, outcomes, sites))
+                discovered = following.where("url_id is null").count()
+                current = assign_url_ids(following)
+            rows.append((name, k + 1, *drawn, scraped, discovered))
+    return spark.createDataFrame(rows, "strategy string, round int, targets long, sites long, first_visits long, "
+                                       "scraped long, discovered long")
