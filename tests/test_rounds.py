@@ -69,3 +69,17 @@ def test_bodies_of_other_urls_are_dropped_before_the_shuffle(spark, data_dir):
     semi = max(i for i, line in enumerate(lines) if "LeftSemi" in line)
     assert "BroadcastHashJoin" in lines[semi]
     assert semi > max(i for i, line in enumerate(lines) if "Exchange hashpartitioning(norm_url" in line)
+
+
+def test_strategies_agree_when_every_due_url_is_drawn(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    sites = fr.load_sites(tables.sites_raw(spark, root))
+    f, captures = tables.frontier(spark, root), tables.captures(spark, root)
+    due = fr.due_of_loaded_sites(f, sites)
+    n_due, due_sites = due.count(), due.select("site_id").distinct().count()
+    rows = {(r.strategy, r.round): r for r in crawl.compare_strategies(spark, sites, f, captures, n=n_due, rounds=1).collect()}
+    uniform, by_site = rows["random", 1], rows["random_by_url_base", 1]
+    assert uniform[1:] == by_site[1:]
+    assert (uniform.targets, uniform.sites) == (n_due, due_sites)
+    few = {r.strategy: r for r in crawl.compare_strategies(spark, sites, f, captures, n=50, rounds=1).collect()}
+    assert few["random_by_url_base"].sites == 50 and few["random"].targets == 50
