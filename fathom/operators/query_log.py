@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fathom.functions.joins import bounded_broadcast
 from fathom.functions.text import tokens
+from fathom.operators import matching
 from fathom.operators import search as srch
 from fathom.session import cut
 
@@ -18,37 +18,28 @@ def asked_queries(queries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("asked"), F.min("asked_at").alias("first_asked"), F.max("asked_at").alias("last_asked"))
 
 
-def expanded_positions(asked: DataFrame, terms: DataFrame) -> DataFrame:
-    """(terms, pos, n_tokens, term, edits, df): the vocabulary terms that each query position accepts."""
-    positions = asked.where("terms != ''").select("terms", F.split("terms", " ").alias("toks")).select(
-        "terms", F.size("toks").alias("n_tokens"), F.posexplode("toks").alias("pos", "token"))
-    return positions.join(srch.expand_tokens(positions, terms), "token").select(
-        "terms", "pos", "n_tokens", "term", "edits", "df")
+def _positions(asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(terms, qkey) and (qkey, pos, token, n_tokens): query texts can be long, so a short key stands for them."""
+    keys = cut(asked.where("terms != ''").select("terms").withColumn("qkey", F.monotonically_increasing_id()))
+    return keys, srch.distinct_positions(keys.select("qkey", F.split("terms", " ").alias("toks")))
 
 
-def _matching_positions(expanded: DataFrame, postings: DataFrame) -> DataFrame:
-    """(qkey, n_tokens, doc_id, pos, best): for each document and position it matches, the best term
-    it holds: fewest edits, then in most documents, then first in order."""
-    best = F.min(F.struct("edits", (-F.col("df")).alias("rarity"), "term")).alias("best")
-    return (postings.select("term", "doc_id").join(bounded_broadcast(expanded), "term")
-            .repartition("qkey", "doc_id").groupBy("qkey", "n_tokens", "doc_id", "pos").agg(best))
-
-
-def _keyed(expanded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Query texts can be long: (keys, the expansions with a short key in their place)."""
-    keys = cut(expanded.select("terms").distinct().withColumn("qkey", F.monotonically_increasing_id()))
-    return keys, cut(expanded.join(keys, "terms").drop("terms"))
+def _blocks(positions: DataFrame, expansions: DataFrame, postings: DataFrame, score: Column | None = None) -> DataFrame:
+    """The blocks in which `matching` looks for documents, by default with no scores."""
+    n_docs = postings.agg(F.approx_count_distinct("doc_id")).first()[0]
+    score = F.max(F.lit(0.0)) if score is None else score
+    return matching.in_blocks(positions, expansions, postings.select("term", "doc_id"), score, n_docs)
 
 
 def query_report(queries: DataFrame, postings: DataFrame, terms: DataFrame) -> DataFrame:
     """Per distinct wording, how often it was asked and how many documents answer it: `matches` with
     typo tolerance, `exact_matches` with every word as typed."""
     asked = cut(asked_queries(queries))
-    keys, expanded = _keyed(expanded_positions(asked, terms))
-    found = (_matching_positions(expanded, postings).groupBy("qkey", "n_tokens", "doc_id")
-             .agg(F.count(F.lit(1)).alias("near"), F.count_if(F.col("best.edits") == 0).alias("exact"))
-             .where("near = n_tokens").groupBy("qkey")
-             .agg(F.count(F.lit(1)).alias("matches"), F.count_if(F.col("exact") == F.col("n_tokens")).alias("exact_matches")))
+    keys, positions = _positions(asked)
+    expanded = cut(srch.expand_tokens(positions, terms))
+    near = matching.count_matches(_blocks(positions, expanded, postings))
+    exact = matching.count_matches(_blocks(positions, expanded.where("edits = 0"), postings))
+    found = near.join(exact.withColumnRenamed("matches", "exact_matches"), "qkey", "left")
     return asked.join(keys.join(found, "qkey").drop("qkey"), "terms", "left").select(
         "terms", "asked", "first_asked", "last_asked", F.coalesce("matches", F.lit(0)).alias("matches"),
         F.coalesce("exact_matches", F.lit(0)).alias("exact_matches"))
@@ -61,17 +52,19 @@ def suggest_corrections(report: DataFrame, postings: DataFrame, terms: DataFrame
     The best wording of one document takes its best term at each position, so each document offers
     one wording and the best of these wins; wordings are never combined."""
     missed = report.where("exact_matches = 0 and matches > 0").select("terms", "asked")
-    keys, expanded = _keyed(expanded_positions(missed, terms))
-    offered = (_matching_positions(expanded, postings).groupBy("qkey", "n_tokens", "doc_id")
-               .agg(F.sum("best.edits").cast("int").alias("edits"),
-                    F.sort_array(F.collect_list(F.struct("pos", "best.rarity", "best.term"))).alias("words"))
-               .where(F.size("words") == F.col("n_tokens")))
-    won = cut(offered.groupBy("qkey").agg(F.min(F.struct("edits", "words")).alias("w"))
-              .select("qkey", "w.edits", F.col("w.words.term").alias("words")))
-    needed = won.select("qkey", F.explode(F.array_distinct("words")).alias("term"),
-                        F.size(F.array_distinct("words")).alias("n"))
-    together = (postings.select("term", "doc_id").join(bounded_broadcast(needed), "term")
-                .groupBy("qkey", "n", "doc_id").agg(F.count(F.lit(1)).alias("held")).where("held = n")
-                .groupBy("qkey").agg(F.count(F.lit(1)).alias("matches")))
+    keys, positions = _positions(missed)
+    order = Window.partitionBy("token").orderBy(F.col("df").desc(), "term")
+    expanded = cut(srch.expand_tokens(positions, terms).withColumn("choice", F.row_number().over(order)))
+    # A document offers its nearest term at each position, of equally near ones the first choice.
+    best = F.min(F.col("edits") * matching.STEP + F.col("choice")).cast("double")
+    least = (matching.least_matches(_blocks(positions, expanded, postings, -best))
+             .groupBy("qkey").agg(F.min(F.struct("steps", "choices")).alias("w")))
+    words = (least.select("qkey", F.posexplode("w.choices").alias("pos", "choice")).join(positions, ["qkey", "pos"])
+             .join(expanded.select("token", "choice", "term"), ["token", "choice"])
+             .groupBy("qkey").agg(F.sort_array(F.collect_list(F.struct("pos", "term")))["term"].alias("words")))
+    won = cut(least.select("qkey", F.col("w.steps").cast("int").alias("edits")).join(words, "qkey"))
+    wording = srch.distinct_positions(won.select("qkey", F.col("words").alias("toks")))
+    itself = wording.select("token", F.col("token").alias("term")).distinct()
+    together = matching.count_matches(_blocks(wording, itself, postings))
     return missed.join(keys, "terms").join(won, "qkey").join(together, "qkey").select(
         "terms", "asked", F.array_join("words", " ").alias("suggestion"), "edits", "matches")
