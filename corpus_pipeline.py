@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables_folder) and returns the documents it keeps, with their
-columns; the last returns their places in training sequences. `run` applies the stages in order
+columns; the last returns their tokens and places in training sequences. `run` applies the stages in order
 and keeps every stage's result as a table, so a lost executor never costs more than one stage.
 """
 

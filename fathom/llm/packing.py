@@ -71,18 +71,19 @@ def load_encoder(path: str) -> WordEncoder:
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, keep=("doc_id",)) -> DataFrame:
-    """Documents as token pieces: `piece` (from 0), `start`, `length`, `ids_crc32`. Only documents
-    longer than `capacity` have several. A null or empty text is its end token alone."""
+    """Documents as token pieces: `piece` (from 0), `start`, `length`, `ids_crc32` and the token `ids`. Only
+    documents longer than `capacity` have several. A null or empty text is its end token alone."""
     def make():
         encoder = load_encoder(tokenizer)
 
         def pieces(text):
             ids = encoder.encode(text) + array("I", [END]).tobytes()
-            return [{"piece": i, "start": i * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part)}
+            return [{"piece": i, "start": i * capacity, "length": len(part) // 4, "ids_crc32": zlib.crc32(part),
+                     "ids": np.frombuffer(part, np.int32)}
                     for i, part in enumerate(ids[at:at + 4 * capacity] for at in range(0, len(ids), 4 * capacity))]
         return lambda texts: {"pieces": [pieces(t) for t in texts]}
 
-    return map_texts(docs, make, "pieces array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>",
+    return map_texts(docs, make, "pieces array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint,ids:array<int>>>",
                      keep).selectExpr(*[f"`{c}`" for c in keep], "inline(pieces)")
 
 
@@ -169,7 +170,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, island_docs: int = ISLAND_
     items = saved(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
     full = items.where(F.col("length") >= capacity).withColumns(
         {"sequence_id": F.col("item"), "offset": F.lit(0).cast("long")})
-    schema, done, rest = full.schema, [full], items.where(F.col("length") < capacity)
+    short = items.where(F.col("length") < capacity)
+    # Only lengths take part in the search for places.
+    done, rest = [], short.select("item", "length")
+    schema = full.select("item", "length", "sequence_id", "offset").schema
 
     def settle(last: bool, turn: int):
         def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
@@ -191,18 +195,18 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, island_docs: int = ISLAND_
         packed = saved(dealt.groupBy("island").applyInArrow(settle(turn == MIGRATIONS, turn), schema), "packed")
         done.append(packed.where("sequence_id >= 0"))
         rest = packed.where("sequence_id < 0").drop("sequence_id", "offset")
-    out = done[0]
+    places = done[0]
     for more in done[1:]:
-        out = out.unionByName(more)
-    return out.drop("item")
+        places = places.unionByName(more)
+    return full.unionByName(short.join(places.drop("length"), "item")).drop("item")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """Tokenise the documents and pack them: (doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset)."""
+    """Tokenise the documents and pack them: (doc_id, piece, start, length, ids_crc32, ids,
+    sequence_id, offset). The `ids` of a sequence's pieces, in order of `offset`, are its tokens."""
     return pack(cut_pieces(docs, tokenizer))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 tokens."""
-    return pack_documents(read_documents(spark, root), tokenizer_file("word_bpe_49k.json"))
+    return pack_documents(read_documents(spark, root), tokenizer_file("word_bpe_49k.json")).drop("ids")

@@ -136,8 +136,8 @@ def test_packing(spark):
     for i, t in enumerate(texts):
         ids = np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 0], "<u4")
         for k in range(0, len(ids), 2048):
-            expected[i * 3, k // 2048] = (k, len(ids[k:k + 2048]), zlib.crc32(ids[k:k + 2048].tobytes()))
-    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in rows} == expected
+            expected[i * 3, k // 2048] = (k, len(ids[k:k + 2048]), zlib.crc32(ids[k:k + 2048].tobytes()), ids[k:k + 2048].tolist())
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32, r.ids) for r in rows} == expected
     sequences = {}
     for r in sorted(rows, key=lambda r: r.offset):
         assert sequences.setdefault(r.sequence_id, 0) == r.offset
