@@ -139,3 +139,15 @@ def test_first_capture_after_now(spark):
                                     "url_id long, url string")
     got = {r.url_id: r.capture for r in first_capture_after(caps, targets, T).collect()}
     assert got[10].response_id == 2 and got[11] is None
+
+
+def test_pages_are_read_few_at_once():
+    import pandas as pd
+
+    from fathom.operators import extract
+    n = 3 * extract.PAGES_AT_ONCE + 1
+    pages = pd.DataFrame({"response_id": range(n), "norm_url": "https://docs.test/a", "body": "<p>made up</p>",
+                          "header_nofollow": False})
+    parts = list(extract._read_batches(iter([pages])))
+    assert max(map(len, parts)) == extract.PAGES_AT_ONCE
+    assert [i for p in parts for i in p["response_id"]] == list(range(n))
