@@ -33,3 +33,16 @@ def test_blocks_give_all_matches_and_the_best(spark, capsys):
     # Pairs of queries and documents must not be shuffled: there are far more of them than of both.
     matching.all_matches(blocks).explain()
     assert not re.search(r"hashpartitioning\(qkey#\w+, (n_tokens#\w+, )?doc_id", capsys.readouterr().out)
+
+
+def test_blocks_grow_with_postings_and_tokens_not_with_their_pairs(spark):
+    docs, tokens = [f"d{i:02d}" for i in range(40)], [f"t{i:02d}" for i in range(50)]
+    postings = spark.createDataFrame([("word", d, 1, 1) for d in docs], "term string, doc_id string, tf int, doc_len int")
+    positions = spark.createDataFrame([(q, 0, t, 1) for q, t in enumerate(tokens)], "qkey long, pos int, token string, n_tokens int")
+    accepted = spark.createDataFrame([(t, "word", 1.0) for t in tokens], "token string, term string, weight double")
+
+    blocks = matching.in_blocks(positions, accepted, postings, F.sum("weight"), len(docs))
+    lists = [name for name, kind in blocks.dtypes if kind.startswith("array")]
+    held = blocks.agg(F.count("*"), *[F.sum(F.when(F.col(c).isNotNull(), F.size(c))) for c in lists]).first()
+    assert sum(held) <= 5 * (len(docs) + len(tokens)) < len(docs) * len(tokens)
+    assert matching.all_matches(blocks).count() == len(docs) * len(tokens)
