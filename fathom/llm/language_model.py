@@ -145,7 +145,7 @@ class Part:
         """(place of the word, side taken, logarithmic odds, rows of each table) of all decisions."""
         # The way to a word is found once, however often the word occurs.
         words, at = np.unique(numbers, return_inverse=True)
-        way, nodes, sides = self.tree.decisions(words)
+        way, nodes, sides = self.tree.decisions(words.astype(np.int64))
         n = np.bincount(way, minlength=len(words))
         length = n[at]
         word = np.repeat(np.arange(len(numbers)), length)
@@ -154,7 +154,7 @@ class Part:
         mixed = (nodes.astype(np.uint32) * np.uint32(0xC2B2AE35))[way]
         codes = history.astype(np.uint32) * np.uint32(0x9E3779B1)
         codes = [*codes, (codes[0] ^ codes[0] >> np.uint32(15)) * np.uint32(0x85EBCA6B) + codes[1]]
-        rows = np.empty((len(codes), len(word)), np.int64)
+        rows = np.empty((len(codes), len(word)), np.int32)
         for code, weights, row in zip(codes, self.weights, rows, strict=True):
             x = (code ^ code >> np.uint32(15))[word]
             x ^= mixed
@@ -169,6 +169,7 @@ class Part:
         found = [self.predict(numbers[at:at + SLICE], history[:, at:at + SLICE]) for at in range(0, len(numbers), SLICE)]
         error = np.concatenate([side - 1 / (1 + np.exp(-odds)) for _, side, odds, _ in found])
         rows = np.concatenate([rows for *_, rows in found], axis=1)
+        del found
         for weights, speed, row in zip(self.weights, self.speed, rows, strict=True):
             step = np.bincount(row, error, len(weights)).astype(np.float32)
             speed += step * step
@@ -212,7 +213,7 @@ def unpack(data: bytes) -> np.ndarray:
     n, rows = int.from_bytes(data[:4], "little"), HISTORY + 2
     planes = pa.Codec("zstd").decompress(data[4:], rows * n * 4, asbytes=True)
     planes = np.frombuffer(planes, np.uint8).reshape(rows, 4, n).transpose(0, 2, 1)
-    return np.ascontiguousarray(planes).view("<u4")[:, :, 0].astype(np.int64)
+    return np.ascontiguousarray(planes).view("<u4")[:, :, 0]
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -288,7 +289,7 @@ def deal_tokens(numbered: DataFrame, v: Vocabulary, parts: int) -> DataFrame:
         history = histories(held)
         part = parts_of(history, shared.value, parts)
         order = np.argsort(part, kind="stable")
-        columns = np.stack([place, np.concatenate(held), *history])[:, order]
+        columns = np.array([place, np.concatenate(held), *history], np.uint32)[:, order]
         found, starts = np.unique(part[order], return_index=True)
         data = [pack(c) for c in np.split(columns, starts[1:], axis=1)]
         return pa.RecordBatch.from_arrays([pa.array([first] * len(found), pa.int64()), pa.array(found, pa.int32()),

@@ -221,3 +221,10 @@ def test_components_equal_a_plain_search(spark):
                 name[a] = name[b] = min(name[a], name[b])
     edges = spark.createDataFrame(pairs, "a long, b long").repartition(5)
     assert {r.node: r.component for r in components.connected_components(edges).collect()} == name
+
+
+def test_language_model_tokens_keep_their_packed_width():
+    columns = np.arange(12 * (language_model.HISTORY + 2), dtype=np.int64).reshape(-1, 12) + language_model.RARE
+    tokens = language_model.unpack(language_model.pack(columns))
+    assert (tokens == columns).all()
+    assert tokens.nbytes == 4 * columns.size
