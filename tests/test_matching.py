@@ -57,3 +57,14 @@ def test_postings_are_counted_within_documents(spark, capsys):
     # Without repeated ids, no task may gather the postings of all its documents.
     index.build_postings(docs.where("doc_id in ('a', 'c', 'd')")).explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_a_document_travels_as_one_row_with_its_terms(spark):
+    docs, terms = [f"d{i}" for i in range(25)], [f"t{i:02d}" for i in range(20)]
+    postings = spark.createDataFrame([(t, d, 1, 20) for d in docs for t in terms],
+                                     "term string, doc_id string, tf int, doc_len int").coalesce(1)
+    positions = spark.createDataFrame([(0, i, t, 20) for i, t in enumerate(terms)], "qkey long, pos int, token string, n_tokens int")
+    accepted = spark.createDataFrame([(t, t, 1.0) for t in terms], "token string, term string, weight double")
+    blocks = matching.in_blocks(positions, accepted, postings, F.sum("weight"), len(docs))
+    assert blocks.count() == len(docs) + len(terms) + 1
+    assert {(r.doc_id, r.score) for r in matching.all_matches(blocks).collect()} == {(d, 20.0) for d in docs}
