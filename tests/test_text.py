@@ -41,3 +41,18 @@ def test_jvm_and_python_cleaning_agree(spark, data_dir):
     assert rows
     for r in rows:
         assert r.c == py_clean_html(r.content)
+
+
+def test_texts_are_decoded_few_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from fathom.functions import text
+    texts = pa.array([f"{i} &lt;" + "X" * 5000 + "&gt; " for i in range(16 * text.TEXTS_AT_ONCE)])
+    tracemalloc.start()
+    decoded = text._decode_trim_lower.func(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert decoded.to_pylist() == [f"{i} <" + "x" * 5000 + ">" for i in range(len(texts))]
+    assert most < texts.nbytes / 3
