@@ -151,3 +151,23 @@ def test_pages_are_read_few_at_once():
     parts = list(extract._read_batches(iter([pages])))
     assert max(map(len, parts)) == extract.PAGES_AT_ONCE
     assert [i for p in parts for i in p["response_id"]] == list(range(n))
+
+
+def test_rows_of_a_large_batch_are_held_few_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+    from pyspark.sql import types as T
+
+    from fathom.operators import extract
+    n = 16 * extract.PAGES_AT_ONCE
+    kept = T.StructType().add("_parse", "boolean").add("response_id", "long").add("norm_url", "string").add("header_nofollow", "boolean")
+    out = T.StructType([*kept, *(f for f in extract.FACTS if f.name != "response_id")])
+    pages = pa.RecordBatch.from_pydict({
+        "_parse": [False] * n, "response_id": list(range(n)), "norm_url": ["https://docs.test/a"] * n,
+        "header_nofollow": [None] * n, "body": ["made up " * 1000] * n})
+    tracemalloc.start()
+    ids = [i for part in extract._with_facts(out)(iter([pages])) for i in part.column("response_id").to_pylist()]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids == list(range(n)) and most < pages.nbytes / 3
